@@ -28,12 +28,15 @@ def run_sql(table_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
+        items = v.tolist()
+        if not isinstance(items, list):
+            return _norm(items)
+        return tuple(_norm(x) for x in items)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
