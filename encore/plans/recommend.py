@@ -7,6 +7,8 @@ Each job takes ``(spark, table_dir)``; the ``*_SQL`` constants state results in
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,11 +248,13 @@ def batch_recommendations(spark: SparkSession, table_dir: str, batches: int = 4,
     """
     out = out or fresh_output(spark, "batch_recommendations")
     targets = raw(spark, table_dir, "target_users").select("user").distinct()
-    inp = inputs(spark, table_dir)
+    shared = inputs(spark, table_dir)
     for b in range(batches):
         part = targets.where(F.pmod(F.xxhash64("user"), F.lit(batches)) == b)
         ranked = f"{out}/ranked/batch={b}"
         if _committed(spark, ranked) is None:
+            # Interest weights and text vectors are computed once; neighbours only for this group.
+            inp = replace(shared, users=part, _weights=shared.weights, _vectors=shared.vectors, _neighbours=None)
             commit_write(hybrid.batch_recommendations(inp, part, 10), ranked, "parquet")
         written = spark.read.parquet(_committed(spark, ranked))
         write_csv(written.select("user", "event"), f"{out}/csv/batch={b}")
