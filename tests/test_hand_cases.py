@@ -196,10 +196,10 @@ def test_recency_popularity_weights(spark):
 
 
 def test_geodesic_near_pole_and_date_line(spark):
-    from encore.functions.geo import geodesic_miles
+    from encore.functions.geo import with_geodesic_miles
     rows = [(89.9, 0.0, 89.9, 180.0), (-17.5, 179.9, -17.6, -179.9), (10.0, 20.0, 10.0, 20.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    got = [r.d for r in df.select(geodesic_miles(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("d")).collect()]
+    got = [r.d for r in with_geodesic_miles(df, "a", "b", "c", "d", "d").collect()]
     assert got[0] == pytest.approx(13.88, abs=0.01)
     assert got[1] == pytest.approx(14.88, abs=0.01)
     assert got[2] == 0.0

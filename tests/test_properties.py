@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.functions.geo import geodesic_miles
 from encore.functions.quantiles import exact_percentiles
 from encore.functions.ranking import global_rank
 from encore.operators import articles, clickstream, collaborative, content, geo_recs, sales, segments
