@@ -63,49 +63,43 @@ def similar_users(weights: DataFrame, k: int = 30, hot_event_users: int = HOT_EV
 
     ``users`` optionally restricts the left side (the users to find neighbours for).
     """
-    w = weights.where(F.col("weight") != 0).select("user", "event", F.col("weight").cast("double").alias("w"))
+    # Unit-length interest vectors: a pair's cosine is then just the sum of products.
     norms = user_norms(weights)
+    w = (weights.where(F.col("weight") != 0).join(norms, "user")
+                .select("user", "event", F.col("weight").cast("double").alias("raw"),
+                        (F.col("weight") / F.col("norm")).alias("w")))
     sizes = w.groupBy("event").agg(F.count(F.lit(1)).alias("_n"))
     w = w.join(sizes, "event")
     cold = w.where(F.col("_n") <= hot_event_users).drop("_n")
     hot = w.where(F.col("_n") > hot_event_users).drop("_n")
     left_cold = cold if users is None else cold.join(users, "user", "left_semi")
 
-    # Partial dot products through cold events.
-    pairs = (left_cold.join(cold.select("event", F.col("user").alias("neighbour"), F.col("w").alias("w2")), "event")
+    # Cosine contributions through cold events.
+    parts = (left_cold.join(cold.select("event", F.col("user").alias("neighbour"), F.col("w").alias("w2")), "event")
                       .where(F.col("user") != F.col("neighbour"))
-                      .groupBy("user", "neighbour").agg(F.sum(F.col("w") * F.col("w2")).alias("cold_dot")))
-
-    # Hot-event signatures: the sorted (event, weight) list of each user's hot events.
-    sig_of = (hot.groupBy("user").agg(F.sort_array(F.collect_list(F.struct("event", "w"))).alias("sig")))
-    if users is not None:
-        sig_of_left = sig_of.join(users, "user", "left_semi")
-    else:
-        sig_of_left = sig_of
-    sigs = sig_of_left.select("sig").distinct()
-    sig_terms = sigs.select("sig", F.inline("sig")).select("sig", "event", F.col("w").alias("sw"))
-    members = hot.select("event", F.col("user").alias("neighbour"), F.col("w").alias("nw")) \
-                 .join(norms.select(F.col("user").alias("neighbour"), F.col("norm").alias("nn")), "neighbour")
-    hot_scores = (sig_terms.join(members, "event")
-                           .groupBy("sig", "neighbour", "nn").agg(F.sum(F.col("sw") * F.col("nw")).alias("hd"))
-                           .withColumn("hs", F.col("hd") / F.col("nn")))
-    sig_top = group_top_k(hot_scores, ["sig"], k + 1, [F.col("hs").desc(), F.col("neighbour")], "_r")
-    hot_cands = (sig_of_left.join(sig_top.select("sig", "neighbour"), "sig")
-                            .where(F.col("user") != F.col("neighbour"))
-                            .select("user", "neighbour"))
-
-    # Exact similarity of every candidate: cold part plus the hot events both like.
-    cands = (pairs.select("user", "neighbour").unionByName(hot_cands).distinct()
-                  .join(pairs, ["user", "neighbour"], "left"))
-    mine = hot.select("user", "event", F.col("w").alias("hw1"))
-    theirs = hot.select(F.col("user").alias("neighbour"), "event", F.col("w").alias("hw2"))
-    hot_dot = (cands.select("user", "neighbour").join(mine, "user").join(theirs, ["neighbour", "event"])
-                    .groupBy("user", "neighbour").agg(F.sum(F.col("hw1") * F.col("hw2")).alias("hot_dot")))
-    scored = (cands.join(hot_dot, ["user", "neighbour"], "left")
-                   .join(norms, "user")
-                   .join(norms.select(F.col("user").alias("neighbour"), F.col("norm").alias("nnorm")), "neighbour")
-                   .withColumn("similarity", (F.coalesce("cold_dot", F.lit(0.0)) + F.coalesce("hot_dot", F.lit(0.0)))
-                               / (F.col("norm") * F.col("nnorm"))))
+                      .groupBy("user", "neighbour").agg(F.sum(F.col("w") * F.col("w2")).alias("part")))
+
+    if not hot.isEmpty():
+        # Hot-event signatures: the sorted (event, raw weight) list of each user's hot events.
+        sig_of = hot.groupBy("user").agg(F.sort_array(F.collect_list(F.struct("event", "raw"))).alias("sig"))
+        sig_of_left = sig_of if users is None else sig_of.join(users, "user", "left_semi")
+        sig_terms = (sig_of_left.select("sig").distinct()
+                                .select("sig", F.inline("sig")).select("sig", "event", F.col("raw").alias("sw")))
+        members = hot.select("event", F.col("user").alias("neighbour"), F.col("w").alias("nw"))
+        hot_scores = (sig_terms.join(members, "event")
+                               .groupBy("sig", "neighbour").agg(F.sum(F.col("sw") * F.col("nw")).alias("hs")))
+        sig_top = group_top_k(hot_scores, ["sig"], k + 1, [F.col("hs").desc(), F.col("neighbour")], "_r")
+        hot_cands = (sig_of_left.join(sig_top.select("sig", "neighbour"), "sig")
+                                .where(F.col("user") != F.col("neighbour"))
+                                .select("user", "neighbour"))
+        # Exact hot contributions of every candidate pair (cold partners and signature tops).
+        cands = parts.select("user", "neighbour").unionByName(hot_cands).distinct()
+        mine = hot.select("user", "event", F.col("w").alias("hw1"))
+        theirs = hot.select(F.col("user").alias("neighbour"), "event", F.col("w").alias("hw2"))
+        hot_parts = (cands.join(mine, "user").join(theirs, ["neighbour", "event"])
+                          .groupBy("user", "neighbour").agg(F.sum(F.col("hw1") * F.col("hw2")).alias("part")))
+        parts = parts.unionByName(hot_parts)
+    scored = parts.groupBy("user", "neighbour").agg(F.sum("part").alias("similarity"))
     best = group_top_k(scored.where(F.col("similarity") > 0), ["user"], k,
                        [F.round("similarity", 9).desc(), F.col("neighbour")])
     return best.select("user", "rank", "neighbour", "similarity")
