@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.quantiles import exact_percentiles
 from encore.functions.ranking import group_top_k, top_k
+from encore.functions.sampling import hash_uniform, smallest_keys
 
 DAY_MS = 86_400_000
 # English weekday names, Monday first (weekday 0).
@@ -40,13 +41,14 @@ def typed_articles(articles: DataFrame) -> DataFrame:
 def sample_users(clicks: DataFrame, max_users: int = 10_000, seed: int = 42) -> DataFrame:
     """All clicks of min(max_users, |users|) users drawn uniformly by a seeded hash."""
     users = clicks.select("user_id").distinct()
-    chosen = users.orderBy(F.xxhash64(F.lit(seed), "user_id"), "user_id").limit(max_users)
+    chosen = smallest_keys(users, max_users, hash_uniform(seed, "user_id"), ["user_id"])
+    # At most max_users ids: a bounded broadcast.
     return clicks.join(F.broadcast(chosen), "user_id", "left_semi")
 
 
 def sample_rows(df: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, each row with the same chance."""
-    return df.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(n).drop("_draw")
+    return smallest_keys(df, n, F.rand(seed))
 
 
 def hourly_scan(clicks: DataFrame, max_files: int = 20, rows_per_file: int = 10_000) -> DataFrame:

@@ -16,13 +16,14 @@ from encore.functions.text import split_whitespace
 def city_genre_popularity(listings: DataFrame) -> DataFrame:
     """Mean popularity on the full grid of distinct cities × distinct genres (0 for empty cells).
 
-    The grid is the answer: the genre vocabulary is expanded once per city.
+    The grid is the answer: the genre vocabulary (a small categorical list, one row) is
+    expanded once per city.
     """
     rows = listings.where(F.col("city").isNotNull() & F.col("genre").isNotNull())
     cells = rows.groupBy("city", "genre").agg(F.avg("popularity").alias("popularity"))
     cities = listings.where(F.col("city").isNotNull()).select("city").distinct()
-    genres = listings.where(F.col("genre").isNotNull()).select("genre").distinct()
-    grid = cities.crossJoin(genres)
+    genres = listings.where(F.col("genre").isNotNull()).agg(F.collect_set("genre").alias("genres"))
+    grid = cities.crossJoin(F.broadcast(genres)).select("city", F.explode("genres").alias("genre"))
     return (grid.join(cells, ["city", "genre"], "left")
                 .select("city", "genre", F.coalesce("popularity", F.lit(0.0)).alias("popularity")))
 

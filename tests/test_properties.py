@@ -230,3 +230,15 @@ def test_batch_recommendations_resume(spark, sf0001, tmp_path):
     assert sorted(map(tuple, csv.collect())) == sorted((u, e) for u, _, e in rows)
     per_user = first.groupBy("user").agg(F.count(F.lit(1)).alias("c"), F.max("rank").alias("m")).collect()
     assert all(r.c == r.m and r.c <= 10 for r in per_user)
+
+
+def test_restricted_lists_equal_full_lists(spark, sf0001):
+    from encore.operators import hybrid as hy
+    inp = recommend.inputs(spark, sf0001)
+    located = inp.user_locs.select(F.col("user_id").alias("user"))
+    full = hy.hybrid_recommendations(inp, 10).join(located, "user", "left_semi")
+    only = hy.hybrid_recommendations(inp, 10, located)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, only.collect()))
+    recs = hy.location_priority_recommendations(inp, 5)
+    per_user = recs.groupBy("user").agg(F.count(F.lit(1)).alias("c"), F.max("rank").alias("m")).collect()
+    assert per_user and all(r.c == r.m <= 5 for r in per_user)
