@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.ranking import group_top_k
 from encore.functions.text import split_whitespace
+from encore.session import cut_lineage
 
 HOT_EVENT_USERS = 1000
 
@@ -69,7 +70,8 @@ def similar_users(weights: DataFrame, k: int = 30, hot_event_users: int = HOT_EV
                 .select("user", "event", F.col("weight").cast("double").alias("raw"),
                         (F.col("weight") / F.col("norm")).alias("w")))
     sizes = w.groupBy("event").agg(F.count(F.lit(1)).alias("_n"))
-    w = w.join(sizes, "event")
+    # Every branch below reads this table; write it once instead of re-aggregating the RSVPs.
+    w = cut_lineage(w.join(sizes, "event"))
     cold = w.where(F.col("_n") <= hot_event_users).drop("_n")
     hot = w.where(F.col("_n") > hot_event_users).drop("_n")
     left_cold = cold if users is None else cold.join(users, "user", "left_semi")
