@@ -101,3 +101,16 @@ def genre_sentiment(reviews: DataFrame, events: DataFrame) -> DataFrame:
     return (joined.groupBy("genre")
                   .agg(F.avg("sentiment_score").alias("sentiment"), F.count("sentiment_score").alias("_n"))
                   .where(F.col("_n") > 0).select("genre", "sentiment"))
+
+
+def review_rating_distribution(reviews: DataFrame, events: DataFrame) -> DataFrame:
+    """Per genre of reviewed, known events: counts of each valid rating 1–5, the count of
+    ratings outside 1–5 (reported apart, never averaged) and the mean valid rating."""
+    joined = (reviews.select("event_id", "rating")
+                     .join(events.where(F.col("genre").isNotNull()).select("event_id", "genre"), "event_id"))
+    valid = F.col("rating").between(1, 5)
+    aggs = [F.count_if(F.col("rating") == r).alias(f"r{r}") for r in range(1, 6)]
+    return (joined.groupBy("genre")
+                  .agg(F.count_if(valid).alias("valid_ratings"),
+                       F.count_if(F.col("rating").isNotNull() & ~valid).alias("out_of_range"),
+                       F.avg(F.when(valid, F.col("rating"))).alias("mean_rating"), *aggs))

@@ -81,3 +81,24 @@ def search_conversion(searches: DataFrame) -> DataFrame:
     return (_terms(searches).groupBy("search_term")
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.avg(F.col("converted_to_booking").cast("double")).alias("rate")))
+
+
+def search_trend_by_city(searches: DataFrame) -> DataFrame:
+    """Per city and observed yyyy-MM month: each term's searches and its share of the city's
+    searches that month (the regional view of the search trend chart; no zero fill)."""
+    s = (searches.where(F.col("city").isNotNull() & F.col("search_term").isNotNull())
+                 .withColumn("month", F.date_format("search_date", "yyyy-MM")))
+    counts = s.groupBy("city", "month", "search_term").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("city", "month").agg(F.sum("n").alias("_t"))
+    return (counts.join(totals, ["city", "month"])
+                  .select("city", "month", "search_term", "n", (F.col("n") / F.col("_t")).alias("share")))
+
+
+def engagement_weighted_hashtags(mentions: DataFrame, k: int = 10) -> DataFrame:
+    """Hashtags weighted by the engagement of the mentions using them (every match adds its
+    mention's engagement_score), best k, ties by hashtag."""
+    tags = mentions.select(F.explode(hashtags("trending_hashtags")).alias("hashtag"), "engagement_score")
+    weights = tags.groupBy("hashtag").agg(F.sum("engagement_score").alias("engagement"),
+                                          F.count(F.lit(1)).alias("mentions"))
+    return top_k(weights, k, [F.round("engagement", 9).desc(), F.col("hashtag")]).select(
+        "rank", "hashtag", "engagement", "mentions")

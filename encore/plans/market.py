@@ -394,3 +394,47 @@ def event_ideas(spark: SparkSession, table_dir: str) -> DataFrame:
                                 _conversion(spark, table_dir))
     write_csv(ranked, fresh_output(spark, "event_ideas"), single_file=True)
     return ranked
+
+
+# ---------------------------------------------------------------- further views
+
+SEARCH_TREND_BY_CITY_SQL = """
+WITH c AS (SELECT city, strftime(search_date, '%Y-%m') AS month, search_term, count(*) AS n
+           FROM search_log WHERE city IS NOT NULL AND search_term IS NOT NULL GROUP BY 1, 2, 3)
+SELECT city, month, search_term, n, n / sum(n) OVER (PARTITION BY city, month) AS share FROM c"""
+
+
+def search_trend_by_city(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Monthly term counts and shares per city."""
+    return trends.search_trend_by_city(_searches(spark, table_dir))
+
+
+ENGAGEMENT_WEIGHTED_HASHTAGS_SQL = r"""
+WITH t AS (SELECT unnest(regexp_extract_all(trending_hashtags, '#([\p{L}\p{N}_]+)', 1)) AS hashtag, engagement_score
+           FROM social_posts WHERE trending_hashtags IS NOT NULL),
+w AS (SELECT hashtag, sum(engagement_score) AS engagement, count(*) AS mentions FROM t GROUP BY hashtag)
+SELECT CAST(rank AS INTEGER) AS rank, hashtag, engagement, mentions FROM (
+  SELECT *, row_number() OVER (ORDER BY round(engagement, 9) DESC, hashtag) AS rank FROM w)
+WHERE rank <= 10"""
+
+
+def engagement_weighted_hashtags(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ten hashtags carrying the most engagement."""
+    return trends.engagement_weighted_hashtags(_mentions(spark, table_dir), 10)
+
+
+REVIEW_RATING_DISTRIBUTION_SQL = """
+WITH ev AS (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq) = 1),
+j AS (SELECT e.genre, r.rating FROM event_reviews r JOIN ev e ON e.event_id = r.event_id WHERE e.genre IS NOT NULL)
+SELECT genre, count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS valid_ratings,
+       count(*) FILTER (WHERE rating IS NOT NULL AND NOT rating BETWEEN 1 AND 5) AS out_of_range,
+       avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS mean_rating,
+       count(*) FILTER (WHERE rating = 1) AS r1, count(*) FILTER (WHERE rating = 2) AS r2,
+       count(*) FILTER (WHERE rating = 3) AS r3, count(*) FILTER (WHERE rating = 4) AS r4,
+       count(*) FILTER (WHERE rating = 5) AS r5
+FROM j GROUP BY genre"""
+
+
+def review_rating_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rating counts per genre, out-of-range ratings apart."""
+    return market.review_rating_distribution(raw(spark, table_dir, "event_reviews"), events(spark, table_dir))
