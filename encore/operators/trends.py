@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.ranking import group_argmax, top_k
@@ -62,11 +62,19 @@ def top_hashtags(mentions: DataFrame, k: int = 5) -> DataFrame:
     return top_k(counts, k, [F.col("n").desc(), F.col("hashtag")]).select("rank", "hashtag", "n")
 
 
+def weighted_word_counts(df: DataFrame, text: str, weight: Column | None = None, k: int = 100) -> DataFrame:
+    """The table behind a word cloud: lower-cased words (two or more word characters) of ``text``,
+    each occurrence adding its row's ``weight`` (1 when omitted); the k heaviest, ties by word."""
+    w = F.lit(1) if weight is None else weight
+    words = df.where(F.col(text).isNotNull()).select(F.explode(words2(text)).alias("word"), w.alias("_w"))
+    totals = words.groupBy("word").agg(F.sum("_w").alias("weight"))
+    return top_k(totals, k, [F.col("weight").desc(), F.col("word")]).select("rank", "word", "weight")
+
+
 def search_word_weights(searches: DataFrame, k: int = 100) -> DataFrame:
     """Lower-cased words (two or more word characters) weighted by how often they were searched."""
-    words = _terms(searches).select(F.explode(words2("search_term")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("weight"))
-    return top_k(counts, k, [F.col("weight").desc(), F.col("word")]).select("rank", "word", "weight")
+    out = weighted_word_counts(_terms(searches), "search_term", None, k)
+    return out.withColumn("weight", F.col("weight").cast("bigint"))
 
 
 def top_search_by_city(searches: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ SQL over the raw tables and are used by the tests as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import ideas, market, trends
 from encore.plans.common import events, raw
@@ -387,6 +388,27 @@ def ideas_conversion(spark: SparkSession, table_dir: str) -> DataFrame:
     return _conversion(spark, table_dir)
 
 
+IDEA_WORD_WEIGHTS_SQL = "WITH " + _IDEAS_SQL + r""",
+all_ideas AS (
+  SELECT name, score FROM trending UNION ALL SELECT name, score FROM unmet_ideas
+  UNION ALL SELECT name, score FROM regional UNION ALL SELECT name, score FROM platform
+  UNION ALL SELECT name, score FROM conversion),
+w AS (SELECT unnest(regexp_extract_all(lower(name), '[\p{L}\p{N}_]{2,}', 0)) AS word,
+             CAST(floor(10 * score) AS BIGINT) AS v FROM all_ideas)
+SELECT CAST(rank AS INTEGER) AS rank, word, weight FROM (
+  SELECT word, sum(v) AS weight, row_number() OVER (ORDER BY sum(v) DESC, word) AS rank FROM w GROUP BY word)
+WHERE rank <= 100"""
+
+
+def idea_word_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Word-cloud weights of the idea names: each word weighted by int(10 × the idea's score)."""
+    ranked = ideas.ranked_ideas(_trending(spark, table_dir), _unmet(spark, table_dir),
+                                _regional(spark, table_dir), _platform(spark, table_dir),
+                                _conversion(spark, table_dir))
+    out = trends.weighted_word_counts(ranked, "name", F.floor(F.col("score") * 10).cast("bigint"), 100)
+    return out.withColumn("weight", F.col("weight").cast("bigint"))
+
+
 def event_ideas(spark: SparkSession, table_dir: str) -> DataFrame:
     """All ideas ranked, exported as a CSV file; returns the ranked ideas."""
     ranked = ideas.ranked_ideas(_trending(spark, table_dir), _unmet(spark, table_dir),
