@@ -1,7 +1,7 @@
 """Regional taste and market demand over listings, searches and reviews.
 
 ``listings`` here is the raw export: repeated rows count wherever a mean or count is taken
-over rows, as the dashboards did.
+over rows, since each copy is a listing row of the export.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Ticket sales, pricing scenarios, feedback sentiment and anomaly profiles of ``box_office``.
 
-Repeated export rows count wherever a roll-up is taken over rows, as the organizer dashboards
-did; queries that list individual sales consider an exact copy once.
+Repeated export rows count wherever a roll-up is taken over rows; queries that list individual
+sales consider an exact copy once.
 """
 
 from __future__ import annotations
