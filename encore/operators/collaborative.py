@@ -123,9 +123,14 @@ def location_scores(pairs: DataFrame, user_locs: DataFrame, event_locs: DataFram
 
 
 def cf_candidates(weights: DataFrame, neighbours: DataFrame, n: int = 5) -> DataFrame:
-    """(user, event_id, cf_score): Σ similarity × neighbour weight over unseen events, best 2n."""
+    """(user, event_id, cf_score): Σ similarity × neighbour weight over unseen events, best 2n.
+
+    Weights are non-negative, so zero weights can neither add to a score nor make it positive;
+    they are left out before the neighbour join, which is the widest step.
+    """
+    positive = weights.where(F.col("weight") > 0)
     contrib = (neighbours.select("user", "neighbour", "similarity")
-                         .join(weights.select(F.col("user").alias("neighbour"), "event", "weight"), "neighbour")
+                         .join(positive.select(F.col("user").alias("neighbour"), "event", "weight"), "neighbour")
                          .groupBy("user", "event").agg(F.sum(F.col("similarity") * F.col("weight")).alias("cf_score")))
     seen = weights.where(F.col("weight") != 0).select("user", "event")
     unseen = contrib.where(F.col("cf_score") > 0).join(seen, ["user", "event"], "left_anti")
