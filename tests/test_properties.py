@@ -232,6 +232,23 @@ def test_batch_recommendations_resume(spark, sf0001, tmp_path):
     assert all(r.c == r.m and r.c <= 10 for r in per_user)
 
 
+def test_audience_report_general_and_personal(spark, sf0001):
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    arts = spark.read.parquet(f"{sf0001}/article_meta.parquet")
+    general = clickstream.audience_report(log, arts).collect()
+    assert len(general) == 1 and general[0].user_id is None
+    assert [r.rank for r in general[0].recommendations] == list(range(1, len(general[0].recommendations) + 1))
+    reader = log.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first().user_id
+    mine = clickstream.audience_report(log, arts, reader).first()
+    assert mine.user_id == reader
+    own = (log.where(F.col("user_id") == reader).where("click_country is not null and click_region is not null")
+              .groupBy("click_country", "click_region").count().orderBy(F.desc("count"), "click_country", "click_region")
+              .limit(5).collect())
+    assert [(r.click_country, r.click_region) for r in sorted(mine.locations, key=lambda x: x.rank)] == \
+        [(r.click_country, r.click_region) for r in own]
+    assert len(mine.recommendations) == 5
+
+
 def test_restricted_lists_equal_full_lists(spark, sf0001):
     from encore.operators import hybrid as hy
     inp = recommend.inputs(spark, sf0001)
