@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.quantiles import exact_percentiles
-from encore.functions.ranking import group_top_k, top_k
+from encore.functions.ranking import global_rank, group_top_k, top_k
 from encore.functions.sampling import hash_uniform, smallest_keys
 
 DAY_MS = 86_400_000
@@ -120,10 +120,18 @@ def category_recommendations(clicks: DataFrame, articles: DataFrame, n: int = 5,
     fav = group_top_k(per_cat, ["user_id"], top_categories, [F.col("c").desc(), F.col("category_id")], "_r")
     read_in_cat = read.groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("m"))
     fav = fav.join(read_in_cat, ["user_id", "category_id"])
-    catalog = articles.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("category_id").orderBy("seq", "article_id")))
-    cand = fav.join(catalog.select("category_id", "article_id", "seq", "_pos"), "category_id") \
-              .where(F.col("_pos") <= F.col("m") + F.lit(n))
+    # Position of each article in its category's catalog order. Numbered by one distributed sort
+    # over (category, seq) and shifted by each category's first number, so a category holding
+    # a large share of the catalog is not sorted inside one task.
+    numbered = global_rank(articles.select("category_id", "article_id", "seq"),
+                           [F.col("category_id"), F.col("seq"), F.col("article_id")], "_g")
+    starts = numbered.groupBy("category_id").agg(F.min("_g").alias("_first"))
+    catalog = numbered.join(starts, "category_id").withColumn("_pos", F.col("_g") - F.col("_first") + 1)
+    # Each (user, category) asks for exactly the positions it may need, so the join is on
+    # (category, position) and never pairs a user with a whole large category.
+    wanted = fav.select("user_id", "category_id",
+                        F.explode(F.sequence(F.lit(1), F.col("m") + F.lit(n))).alias("_pos"))
+    cand = wanted.join(catalog.select("category_id", "article_id", "seq", "_pos"), ["category_id", "_pos"])
     unread = cand.join(read.select("user_id", F.col("click_article_id").alias("article_id")),
                        ["user_id", "article_id"], "left_anti")
     best = group_top_k(unread, ["user_id"], n, [F.col("seq"), F.col("article_id")])
