@@ -59,7 +59,12 @@ def hourly_scan(clicks: DataFrame, max_files: int = 20, rows_per_file: int = 10_
     order = [F.col("click_timestamp").asc_nulls_first(), F.col("user_id").asc_nulls_first(),
              F.col("click_article_id").asc_nulls_first(), F.col("session_id").asc_nulls_first(),
              F.col("click_country").asc_nulls_first(), F.col("click_region").asc_nulls_first()]
-    capped = group_top_k(rows, ["file_hour"], rows_per_file, order, "_r")
+    # The cap is far above what a per-file window would limit before its shuffle, so rows are
+    # numbered by one distributed sort over (file, click order) and shifted by each file's
+    # first number; no file is sorted inside a single task.
+    numbered = global_rank(rows, [F.col("file_hour")] + order, "_g")
+    starts = numbered.groupBy("file_hour").agg(F.min("_g").alias("_first"))
+    capped = numbered.join(F.broadcast(starts), "file_hour").where(F.col("_g") - F.col("_first") < rows_per_file)
     return capped.select("file_hour", "user_id", "click_article_id", "click_timestamp", "click_country",
                          "click_region")
 

@@ -249,6 +249,24 @@ def test_audience_report_general_and_personal(spark, sf0001):
     assert len(mine.recommendations) == 5
 
 
+def test_hourly_scan_caps_each_file(spark, sf0001):
+    log = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    got = clickstream.hourly_scan(log, 4, 3).toPandas()
+    pdf = log.toPandas()
+    hours = sorted(pdf.file_hour.dropna().unique())[:4]
+    order = ["click_timestamp", "user_id", "click_article_id", "session_id", "click_country", "click_region"]
+    want = (pdf[pdf.file_hour.isin(hours)].sort_values(["file_hour"] + order, na_position="first")
+            .groupby("file_hour").head(3))
+    cols = ["file_hour", "user_id", "click_article_id", "click_timestamp", "click_country", "click_region"]
+
+    def norm(df):
+        rows = df[cols].astype(object).itertuples(index=False)
+        clean = [tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in r) for r in rows]
+        return sorted(clean, key=repr)
+
+    assert norm(got) == norm(want) and len(got) == 12
+
+
 def test_restricted_lists_equal_full_lists(spark, sf0001):
     from encore.operators import hybrid as hy
     inp = recommend.inputs(spark, sf0001)
