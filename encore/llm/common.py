@@ -77,3 +77,9 @@ def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
     return rows.join(keys, on, "left_semi")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before costly work on each; small inputs too use every core."""
+    spark = rows.sparkSession
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))

@@ -1,9 +1,10 @@
 """Groups of similar items from colliding hash keys, without listing all pairs of a group.
 
 A key shared by many similar items would give a number of pairs that grows with the square of
-the group. Here every item of a bucket is first compared with one member, the one that shares
-most keys with others. Then only pairs are compared whose items are still in different groups.
-The result equals that of comparing all colliding pairs.
+the group. Here every item of a bucket is compared with one member, first the one that shares
+most keys with others, then in each round another one, as long as it is in a different group.
+Similar items share many keys, so they meet directly or through common neighbours; the work of a
+round grows with the number of keys, not of pairs.
 """
 
 from __future__ import annotations
@@ -43,33 +44,35 @@ def _settled(edges: DataFrame) -> bool:
     return rows == nodes and chained.isEmpty()
 
 
-def similar_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups of items linked by similarity: columns node, component.
-
-    ``buckets`` has distinct rows of key and node (long); ``similar`` returns those of the pairs
-    it is given (a < b, distinct) that are similar.
-    """
+def colliding(buckets: DataFrame) -> DataFrame:
+    """Rows of ``buckets`` (distinct key and node, long) whose key more than one node has."""
     sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = staged(buckets.join(sizes, "key"), "members")
-    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
-    centres = (members.join(shared, "node").groupBy("key")
-               .agg(F.max(F.struct("shared", "node")).alias("centre")).select("key", F.col("centre.node").alias("centre")))
-    tried = staged(members.join(centres, "key").where("node <> centre")
-                   .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "pairs")
-    links = staged(similar(tried), "similar")
-    groups = connected_components(links)
+    return staged(buckets.join(sizes, "key"), "members")
+
 
-    placed = staged(members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "placed")
-    main = (placed.groupBy("key", "component").count().groupBy("key")
-            .agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-            .where("groups > 1").select("key", F.col("main.component").alias("main")))
-    # Items outside the largest group of their bucket meet all members of other groups.
-    outside = placed.join(main, "key").where("component <> main").select(
-        "key", "main", F.col("node").alias("one"), F.col("component").alias("own"))
-    apart = (outside.join(placed, "key").where("component <> own and (component = main or one < node)")
-             .select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b")).distinct()
-             .join(tried, ["a", "b"], "left_anti"))
-    more = staged(similar(staged(apart, "pairs")), "similar")
-    if more.isEmpty():
-        return groups
-    return connected_components(links.union(more))
+def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups of nodes linked by similarity: columns node, component, for linked nodes.
+
+    ``members`` comes from ``colliding``; ``similar`` returns those of the pairs it is given
+    (a < b, distinct) that are similar. Rounds end when one finds no link between groups.
+    """
+    shared = members.groupBy("node").agg(F.sum("size").alias("rank"))
+    placed = members.join(shared, "node").select("key", "node", F.col("node").alias("component"), "rank")
+    links, attempt = None, 0
+    while True:
+        ranked = placed.groupBy("key").agg(F.max(F.struct("rank", "node", "component")).alias("centre"),
+                                           F.min("component").alias("least"), F.max("component").alias("most"))
+        centres = ranked.where("least < most").select(
+            "key", F.col("centre.node").alias("centre"), F.col("centre.component").alias("middle"))
+        pairs = (placed.join(centres, "key").where("component <> middle")
+                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+        found = staged(similar(pairs), "similar")
+        if attempt and found.isEmpty():
+            return groups
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        attempt += 1
+        # From now on every bucket has another centre each time, chosen by hash value.
+        placed = members.join(groups, "node", "left").select(
+            "key", "node", F.coalesce("component", "node").alias("component"),
+            F.xxhash64(F.lit(attempt), "key", "node").alias("rank"))

@@ -1,7 +1,7 @@
 """Near-duplicate documents by order MinHash.
 
 A text is a sequence of five-word shingles; a shingle that occurs again counts as another one.
-Each sketch takes the two shingles with the smallest hash values and keeps them in text order, so
+Each sketch takes the eight shingles with the smallest hash values and keeps them in text order, so
 texts collide when they share shingles in the same order, as edited copies do. Candidates are
 verified by aligning their shingle sequences within a band.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from encore.llm.common import among, attach_groups, read_table, staged
-from encore.llm.linking import similar_groups
+from encore.llm.common import among, attach_groups, read_table, spread, staged
+from encore.llm.linking import colliding, similar_groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: With 10 sketches of 2 shingles, a pair at the threshold is missed once in 25,000 times.
-SKETCHES, SAMPLED = 10, 2
+#: With 40 sketches of 8 shingles, a pair at the threshold is missed once in 1,500 times, and less
+#: similar members of a large family of copies seldom collide.
+SKETCHES, SAMPLED = 40, 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.array([pow(int(_MIX), 2 * i + 3, 1 << 64) | 1 for i in range(SKETCHES)], np.uint64)[:, None]
@@ -72,7 +74,7 @@ def aligned_share(one: str, other: str, least: float = SIMILARITY) -> float:
     Returns 0 where it must be below ``least``. An alignment that reaches it cannot leave the
     band of as many places as may stay unaligned.
     """
-    first, second = ({key: place for place, key in enumerate(_numbered(text))} for text in (one, other))
+    first, second = _places(one), _places(other)
     total = len(first) + len(second)
     if not total or min(len(first), len(second)) < least * max(len(first), len(second)):
         return 0.0
@@ -87,6 +89,11 @@ def aligned_share(one: str, other: str, least: float = SIMILARITY) -> float:
     return share if share >= least else 0.0
 
 
+@lru_cache(maxsize=32)  # one text is often compared with many
+def _places(text: str) -> dict[tuple, int]:
+    return {key: place for place, key in enumerate(_numbered(text))}
+
+
 def _numbered(text: str) -> Iterator[tuple]:
     words = text.lower().split()
     seen: dict[tuple, int] = {}
@@ -111,17 +118,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = staged(rows.where(F.size("keys") > 0).groupBy("node").agg(
         first.alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys")), "texts")
 
+    members = colliding(texts.select(F.explode("keys").alias("key"), "node").distinct())
+    nodes = members.select("node").distinct()
+    wanted = among(texts.select("node", F.col("first.doc_id").alias("doc_id")), nodes, "node")
+    found = among(source.select("node", "doc_id", "text"), nodes, "node")
+    one_each = (found["node"] == wanted["node"]) & found["doc_id"].eqNullSafe(wanted["doc_id"])
+    compared = staged(found.join(wanted, one_each, "left_semi").dropDuplicates(["node"]).select("node", "text"), "compared")
+
     def similar(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = among(texts.select("node", F.col("first.doc_id").alias("doc_id")), nodes, "node").select("node", "doc_id")
-        found = among(source.select("node", "doc_id", "text"), nodes, "node")
-        found = staged(found.join(wanted, (found["node"] == wanted["node"]) & found["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-                       .dropDuplicates(["node"]).select("node", "text"), "candidate_texts")
-        both = (pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("one")), "a")
-                .join(found.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
-        return both.where(_aligned(F.col("one"), F.col("other"), similarity)).select("a", "b")
-
-    groups = similar_groups(texts.select(F.explode("keys").alias("key"), "node").distinct(), similar)
+        both = (pairs.join(compared.select(F.col("node").alias("a"), F.col("text").alias("one")), "a")
+                .join(compared.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
+        return spread(both).where(_aligned(F.col("one"), F.col("other"), similarity)).select("a", "b")
+
+    groups = similar_groups(members, similar)
     named = texts.join(groups, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("first").alias("keep"), F.sum("copies").alias("class_size"))
     by_text = staged(named.join(classes, "component").select("node", "copies", "keep", "class_size"), "classes")
