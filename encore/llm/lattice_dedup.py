@@ -22,7 +22,7 @@ from encore.llm.linking import connected_components
 COSINE = 0.9
 TABLES, GROUPS = 8, 2
 #: Length of a projected unit vector's coordinates in lattice units; smaller means larger cells.
-SCALE = 0.55
+SCALE = 1.1
 #: Rows that one task compares with as many others.
 BLOCK = 2000
 
