@@ -18,8 +18,8 @@ HASHTAG = "#(" + WORD_CHAR + "+)"
 NON_SPACE = r"(?U)\S+"
 
 # A Python-style list literal of single-quoted strings: "['Rock', 'Jazz']" or "[]".
-_QUOTED = r"'[^']*'"
-LIST_LITERAL = r"^\[\s*(" + _QUOTED + r"\s*(,\s*" + _QUOTED + r"\s*)*)?\]$"
+# Possessive quantifiers keep the matcher from using the stack once per element.
+LIST_LITERAL = r"^\[\s*+(?:'[^']*+'\s*+(?:,\s*+'[^']*+'\s*+)*+)?+\]$"
 # A point literal "(lat, lon)" of two decimal numbers.
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 POINT_LITERAL = r"^\(\s*(" + _NUMBER + r")\s*,\s*(" + _NUMBER + r")\s*\)$"

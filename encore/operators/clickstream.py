@@ -47,8 +47,11 @@ def sample_users(clicks: DataFrame, max_users: int = 10_000, seed: int = 42) ->
 
 
 def sample_rows(df: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, each row with the same chance."""
-    return smallest_keys(df, n, F.rand(seed))
+    """Exactly min(n, rows) rows without replacement, each row with the same chance.
+
+    The rows depend on the seed and their values alone, not on how the input is split.
+    """
+    return smallest_keys(df, n, hash_uniform(seed, *df.columns), df.columns)
 
 
 def hourly_scan(clicks: DataFrame, max_files: int = 20, rows_per_file: int = 10_000) -> DataFrame:
@@ -291,9 +294,10 @@ def audience_report(clicks: DataFrame, articles: DataFrame, user_id: int | None
         recs = popular_articles(clicks, articles, 5).withColumn("source", F.lit("popular"))
         locs = top_click_locations(clicks, 5)
     else:
-        mine = clicks.where(F.col("user_id") == F.lit(user_id))
-        recs = click_recommendations(mine, articles, 5).drop("user_id")
-        locs = user_location_preferences(mine, 5).where(F.col("rank") <= 5).drop("user_id", "source")
+        # Both fill up short lists from the clicks of all readers, so they need the whole log.
+        mine = F.col("user_id") == F.lit(user_id)
+        recs = click_recommendations(clicks, articles, 5).where(mine).drop("user_id")
+        locs = user_location_preferences(clicks, 5).where(mine & (F.col("rank") <= 5)).drop("user_id", "source")
     report = packed(recs, "recommendations", ["rank", "article_id", "source"])
     report = report.crossJoin(packed(recency_popularity(clicks, articles, 5), "predicted_popular",
                                      ["rank", "article_id", "category_id", "score", "confidence"]))

@@ -162,3 +162,13 @@ def local_event_counts(user_locs: DataFrame, event_locs: DataFrame) -> DataFrame
                           F.coalesce("_k", F.lit(0)) - F.coalesce("_b", F.lit(0))).otherwise(F.lit(0))
     return j.select("user_id", same_city.cast("bigint").alias("same_city"),
                     same_country.cast("bigint").alias("same_country"))
+
+
+def friend_event_interest(friend_lists: DataFrame, rsvps: DataFrame) -> DataFrame:
+    """Events that any friend of a user is interested in, with the number of those friends.
+
+    Friend lists count in full, however long they are.
+    """
+    edges = friend_lists.select("user", F.explode(F.array_distinct(split_whitespace("friends"))).alias("friend")).distinct()
+    liked = rsvps.where("interested = 1").select(F.col("user").alias("friend"), "event").distinct()
+    return edges.join(liked, "friend").groupBy("user", "event").agg(F.count(F.lit(1)).alias("friends"))

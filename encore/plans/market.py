@@ -460,3 +460,14 @@ FROM j GROUP BY genre"""
 def review_rating_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rating counts per genre, out-of-range ratings apart."""
     return market.review_rating_distribution(raw(spark, table_dir, "event_reviews"), events(spark, table_dir))
+
+
+PLATFORM_GENRE_SENTIMENT_SQL = """
+SELECT platform, genre, count(*) AS mentions, avg(sentiment_score) AS sentiment
+FROM social_posts WHERE genre IS NOT NULL GROUP BY platform, genre"""
+
+
+def platform_genre_sentiment(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mentions and their mean sentiment per platform and genre, to judge each platform's idea."""
+    return (raw(spark, table_dir, "social_posts").where("genre is not null").groupBy("platform", "genre")
+            .agg(F.count(F.lit(1)).alias("mentions"), F.avg("sentiment_score").alias("sentiment")))

@@ -88,6 +88,17 @@ def friend_liked_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return cf.friend_liked_events(edges, raw(spark, table_dir, "rsvps"))
 
 
+FRIEND_EVENT_INTEREST_SQL = """
+WITH edges AS (SELECT DISTINCT user, unnest(regexp_extract_all(friends, '[^\\s]+')) AS friend FROM friend_lists),
+liked AS (SELECT DISTINCT user AS friend, event FROM rsvps WHERE interested = 1)
+SELECT user, event, count(*) AS friends FROM edges JOIN liked USING (friend) GROUP BY user, event"""
+
+
+def friend_event_interest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All events that any of a user's friends is interested in, with the number of friends."""
+    return cf.friend_event_interest(raw(spark, table_dir, "friend_lists"), raw(spark, table_dir, "rsvps"))
+
+
 # ---------------------------------------------------------------- collaborative filtering
 
 INTERACTION_WEIGHTS_SQL = """

@@ -1,8 +1,7 @@
 """Header CSV input with declared column types.
 
 Fields may hold commas, doubled quotes and line breaks. Columns are chosen by name after the
-read (a partial schema would bind by position), and an optional row cap keeps the first rows
-of the file order.
+read (a partial schema would bind by position).
 """
 
 from __future__ import annotations
@@ -12,17 +11,14 @@ from pyspark.sql import functions as F
 
 
 def csv_scan(spark: SparkSession, path: str | list[str], schema: str, columns: list[str] | None = None,
-             max_rows: int | None = None, date_format: str = "yyyy-MM-dd") -> DataFrame:
+             date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read header CSV file(s) with the full declared ``schema`` and keep ``columns`` by name.
 
-    With ``max_rows`` only the first rows in file order are kept (``limit`` on an unsorted scan
-    stops reading early); IDs declared as strings stay strings.
+    IDs declared as strings stay strings.
     """
     df = (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
                .option("multiLine", "true").option("mode", "PERMISSIVE").option("dateFormat", date_format)
                .csv(path))
     if columns:
         df = df.select(*[F.col(c) for c in columns])
-    if max_rows is not None:
-        df = df.limit(max_rows)
     return df

@@ -15,8 +15,8 @@ REPORT_SCHEMA = (
 
 
 def valid_json(body) -> F.Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text is one well-formed JSON value with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def report_quarantine(reports: DataFrame) -> DataFrame:

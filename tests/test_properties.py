@@ -166,6 +166,23 @@ def test_samples(spark, sf001):
     assert len(got) == 1000
     assert rows.exceptAll(log).count() == 0
     assert clickstream.sample_rows(log, 10 ** 7, 3).count() == log.count()
+    other_split = clickstream.sample_rows(log.repartition(7), 1000, 3)
+    assert sorted(map(str, other_split.collect())) == sorted(map(str, got))
+
+
+def test_very_long_list_literal(spark):
+    from encore.functions.text import parse_list_literal
+    # Made-up literals: one of 50,000 elements, and one that is cut off.
+    literal = "[" + ", ".join(["'Rock'"] * 50_000) + "]"
+    df = spark.createDataFrame([(literal,), (literal[:-1],), ("[ ]",)], "t string")
+    assert [None if r.n is None else len(r.n) for r in df.select(parse_list_literal("t").alias("n")).collect()] == [50_000, None, 0]
+
+
+def test_report_bodies_must_be_whole_json(spark):
+    from encore.sources.reports import valid_json
+    bodies = ['{"a":1}', "[1]", '{"a":1} x', '{"a":1}}', '{"a":', "", None]  # made up for the test
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    assert [r.ok for r in df.select(valid_json(F.col("b")).alias("ok")).collect()] == [True, True] + [False] * 5
 
 
 def test_approximations_within_bounds(spark, sf001):

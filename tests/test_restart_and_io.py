@@ -62,7 +62,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert text.startswith("id,text\n") and '"Said ""wow"", then left"' in text
 
 
-def test_csv_scan_selects_by_name_and_caps(spark, tmp_path):
+def test_csv_scan_selects_by_name(spark, tmp_path):
     from encore.sources.csv import csv_scan
     # Made-up sales rows in the export layout, one with a quoted comma and doubled quotes.
     text = ('event_id,artist_name,ticket_price,x_text\n'
@@ -74,7 +74,6 @@ def test_csv_scan_selects_by_name_and_caps(spark, tmp_path):
     schema = "event_id string, artist_name string, ticket_price double, x_text string"
     rows = csv_scan(spark, str(path), schema, ["x_text", "event_id"]).collect()
     assert [tuple(r) for r in rows] == [('said "hi", left', "001"), (None, "002"), ("plain", "003")]
-    assert csv_scan(spark, str(path), schema, max_rows=2).count() == 2
 
 
 def _hour_files(spark, folder, hours):
