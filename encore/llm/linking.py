@@ -1,8 +1,8 @@
 """Groups of similar items from colliding hash keys, without listing all pairs of a group.
 
 A key shared by many similar items would give a number of pairs that grows with the square of
-the group. Here every item of a bucket is compared with one member, first the one that shares
-most keys with others, then in each round another one, as long as it is in a different group.
+the group. Here every item of a bucket is compared first with the member that shares most
+keys with others, then in each round with a few new ones, if they are in different groups.
 Similar items share many keys, so they meet directly or through common neighbours; the work of a
 round grows with the number of keys, not of pairs.
 """
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from encore.llm.common import staged
 
 
+#: Members of a bucket, chosen by hash value, that the others are compared with in each later round.
+CENTRES = 8
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each linked node reaches: columns node, component (other nodes are left out).
 
@@ -56,14 +60,17 @@ def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
     ``members`` comes from ``colliding``; ``similar`` returns those of the pairs it is given
     (a < b, distinct) that are similar. Rounds end when one finds no link between groups.
     """
-    shared = members.groupBy("node").agg(F.sum("size").alias("rank"))
-    placed = members.join(shared, "node").select("key", "node", F.col("node").alias("component"), "rank")
+    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
+    placed = members.join(shared, "node").select("key", "node", F.col("node").alias("component"), "shared")
     links, attempt = None, 0
     while True:
-        ranked = placed.groupBy("key").agg(F.max(F.struct("rank", "node", "component")).alias("centre"),
-                                           F.min("component").alias("least"), F.max("component").alias("most"))
-        centres = ranked.where("least < most").select(
-            "key", F.col("centre.node").alias("centre"), F.col("centre.component").alias("middle"))
+        ranks = ([F.xxhash64(F.lit(attempt), F.lit(i), "key", "node") for i in range(CENTRES)] if attempt
+                 else [F.col("shared")])
+        best = [F.max(F.struct(rank.alias("rank"), "node", "component")).alias(f"best{i}") for i, rank in enumerate(ranks)]
+        ranked = placed.groupBy("key").agg(*best, F.min("component").alias("least"), F.max("component").alias("most"))
+        centres = ranked.where("least < most").select("key", F.explode(F.array_distinct(F.array(*(
+            F.struct(f"best{i}.node", f"best{i}.component") for i in range(len(ranks)))))).alias("best")).select(
+                "key", F.col("best.node").alias("centre"), F.col("best.component").alias("middle"))
         pairs = (placed.join(centres, "key").where("component <> middle")
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
         found = staged(similar(pairs), "similar")
@@ -72,7 +79,5 @@ def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         attempt += 1
-        # From now on every bucket has another centre each time, chosen by hash value.
         placed = members.join(groups, "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component"),
-            F.xxhash64(F.lit(attempt), "key", "node").alias("rank"))
+            "key", "node", F.coalesce("component", "node").alias("component"))

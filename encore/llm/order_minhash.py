@@ -9,8 +9,6 @@ verified by aligning their shingle sequences within a band.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,72 +34,74 @@ def _scattered(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def sketch(words: np.ndarray) -> np.ndarray:
-    """Keys of a text, given the hash values of its words."""
+def shingles(text: str) -> np.ndarray:
+    """Hash values of a text's shingles in order; a repeated shingle has another value each time."""
+    words = np.array(text.lower().split(), dtype=object)
     if not len(words):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
+    hashes = pd.util.hash_array(words, categorize=False)
     count = max(1, len(words) - SHINGLE_WORDS + 1)
-    shingles = np.zeros(count, np.uint64)
+    values = np.zeros(count, np.uint64)
     for i in range(min(SHINGLE_WORDS, len(words))):
-        shingles = shingles * _MIX + words[i:i + count]
-    shingles = _scattered(shingles)
-    order = np.argsort(shingles, kind="stable")
-    new = np.r_[True, shingles[order][1:] != shingles[order][:-1]]
-    if not new.all():  # number the occurrences of each shingle
+        values = values * _MIX + hashes[i:i + count]
+    values = _scattered(values)
+    order = np.argsort(values, kind="stable")
+    new = np.r_[True, values[order][1:] != values[order][:-1]]
+    if not new.all():
         place = np.arange(count)
         occurrence = place - np.maximum.accumulate(np.where(new, place, 0))
-        shingles[order] = _scattered(shingles[order] + occurrence.astype(np.uint64) * _MIX)
-    values = _scattered(shingles * _SEEDS)
-    taken = np.argpartition(values, SAMPLED - 1, axis=1)[:, :SAMPLED] if count > SAMPLED else np.tile(np.arange(count), (SKETCHES, 1))
+        values[order] = _scattered(values[order] + occurrence.astype(np.uint64) * _MIX)
+    return values
+
+
+def sketch(text: str) -> np.ndarray:
+    """Keys of a text; none for a text without words."""
+    own = shingles(text)
+    if not len(own):
+        return np.zeros(0, np.int64)
+    values = _scattered(own * _SEEDS)
+    taken = (np.argpartition(values, SAMPLED - 1, axis=1)[:, :SAMPLED] if len(own) > SAMPLED
+             else np.tile(np.arange(len(own)), (SKETCHES, 1)))
     taken.sort(axis=1)
     keys = _SEEDS[:, 0].copy()
     for column in taken.T:
-        keys = _scattered(keys * _MIX + shingles[column])
+        keys = _scattered(keys * _MIX + own[column])
     return keys.view(np.int64)
 
 
 @F.pandas_udf(ArrayType(LongType()))
 def sketches(texts: pd.Series) -> pd.Series:
-    def of(text: str) -> np.ndarray:
-        words = np.array(text.lower().split(), dtype=object)
-        return sketch(pd.util.hash_array(words, categorize=False))
-    return texts.map(of)
+    return texts.map(sketch)
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def shingle_values(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).view(np.int64))
 
 
-def aligned_share(one: str, other: str, least: float = SIMILARITY) -> float:
+def aligned_share(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared part of two shingle sequences in one order: aligned / (all - aligned).
 
     Returns 0 where it must be below ``least``. An alignment that reaches it cannot leave the
     band of as many places as may stay unaligned.
     """
-    first, second = _places(one), _places(other)
-    total = len(first) + len(second)
-    if not total or min(len(first), len(second)) < least * max(len(first), len(second)):
+    total = len(one) + len(other)
+    enough = least * total / (1 + least)
+    if not total or min(len(one), len(other)) < enough - 1e-9:
+        return 0.0
+    _, first, second = np.intersect1d(one, other, assume_unique=True, return_indices=True)
+    near = np.abs(first - second) <= total - 2 * enough
+    first, second = first[near], second[near]
+    if len(first) < enough - 1e-9:
         return 0.0
-    band = total - 2 * least * total / (1 + least)
     ends: list[int] = []  # smallest last place of an alignment of each length
-    for key, place in first.items():
-        match = second.get(key)
-        if match is not None and abs(match - place) <= band:
-            at = bisect_left(ends, match)
-            ends[at:at + 1] = [match]
+    for match in second[np.argsort(first)].tolist():
+        at = bisect_left(ends, match)
+        ends[at:at + 1] = [match]
     share = len(ends) / (total - len(ends))
     return share if share >= least else 0.0
 
 
-@lru_cache(maxsize=32)  # one text is often compared with many
-def _places(text: str) -> dict[tuple, int]:
-    return {key: place for place, key in enumerate(_numbered(text))}
-
-
-def _numbered(text: str) -> Iterator[tuple]:
-    words = text.lower().split()
-    seen: dict[tuple, int] = {}
-    for shingle in zip(*(words[i:] for i in range(SHINGLE_WORDS))) if len(words) >= SHINGLE_WORDS else [tuple(words)] * bool(words):
-        seen[shingle] = seen.get(shingle, 0) + 1
-        yield shingle, seen[shingle]
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Group documents whose texts are linked by a similarity of at least ``similarity``.
@@ -123,11 +123,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = among(texts.select("node", F.col("first.doc_id").alias("doc_id")), nodes, "node")
     found = among(source.select("node", "doc_id", "text"), nodes, "node")
     one_each = (found["node"] == wanted["node"]) & found["doc_id"].eqNullSafe(wanted["doc_id"])
-    compared = staged(found.join(wanted, one_each, "left_semi").dropDuplicates(["node"]).select("node", "text"), "compared")
+    compared = staged(found.join(wanted, one_each, "left_semi").dropDuplicates(["node"]).select("node", shingle_values("text").alias("values")), "compared")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(compared.select(F.col("node").alias("a"), F.col("text").alias("one")), "a")
-                .join(compared.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"))
+        both = (pairs.join(compared.select(F.col("node").alias("a"), F.col("values").alias("one")), "a")
+                .join(compared.select(F.col("node").alias("b"), F.col("values").alias("other")), "b"))
         return spread(both).where(_aligned(F.col("one"), F.col("other"), similarity)).select("a", "b")
 
     groups = similar_groups(members, similar)

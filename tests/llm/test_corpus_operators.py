@@ -14,7 +14,7 @@ from encore.llm.common import tokenizer_file
 from encore.llm.html_text import extract, main_text
 from encore.llm.line_dedup import deduplicate_lines
 from encore.llm.linking import connected_components
-from encore.llm.order_minhash import aligned_share, near_duplicates
+from encore.llm.order_minhash import aligned_share, near_duplicates, shingles
 from encore.llm.toxicity import document_toxicity
 from oracle import assert_same, run_sql
 
@@ -122,7 +122,8 @@ def test_near_duplicates(spark, odd_docs):
     words = _words(1, 200)
     edited = words[:50] + ["changed"] + words[51:]
     moved = words[100:] + words[:100]
-    assert aligned_share(" ".join(words), " ".join(edited)) > 0.9 and aligned_share(" ".join(words), " ".join(moved)) == 0
+    own, close, far = (shingles(" ".join(text)) for text in (words, edited, moved))
+    assert aligned_share(own, close) > 0.9 and aligned_share(own, far) == 0
     rows = [(20, " ".join(words)), (21, " ".join(edited)), (22, " ".join(moved)), (23, " ".join(_words(2, 200)))]
     docs = odd_docs.unionByName(spark.createDataFrame([(i, t, "n", "r", "k") for i, t in rows], SCHEMA))
     got = near_duplicates(docs).collect()
