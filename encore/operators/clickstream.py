@@ -79,9 +79,18 @@ def _known(clicks: DataFrame, articles: DataFrame) -> DataFrame:
                        "click_article_id")
 
 
+def _reads(clicks: DataFrame, articles: DataFrame) -> DataFrame:
+    """Clicks c per (user, known article) with the article's category.
+
+    Counted before the join, so a heavy reader's or hot article's repeats never reach it.
+    """
+    pairs = clicks.groupBy("user_id", "click_article_id").agg(F.count(F.lit(1)).alias("c"))
+    return _known(pairs, articles)
+
+
 def user_category_shares(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     """Each user's clicks per category over known articles and their share of the user's total."""
-    counts = _known(clicks, articles).groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("clicks"))
+    counts = _reads(clicks, articles).groupBy("user_id", "category_id").agg(F.sum("c").alias("clicks"))
     total = F.sum("clicks").over(Window.partitionBy("user_id"))
     return counts.withColumn("share", F.col("clicks") / total)
 
@@ -123,11 +132,10 @@ def category_recommendations(clicks: DataFrame, articles: DataFrame, n: int = 5,
     Only the first (n + clicked-in-category) articles of a category can be the answer, so each
     (user, category) pair is joined to that prefix of the category's catalog, never to all of it.
     """
-    read = _known(clicks, articles).select("user_id", "click_article_id", "category_id").distinct()
-    per_cat = (_known(clicks, articles).groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("c")))
+    read = _reads(clicks, articles)
+    per_cat = read.groupBy("user_id", "category_id").agg(
+        F.sum("c").alias("c"), F.count_distinct("click_article_id").alias("m"))
     fav = group_top_k(per_cat, ["user_id"], top_categories, [F.col("c").desc(), F.col("category_id")], "_r")
-    read_in_cat = read.groupBy("user_id", "category_id").agg(F.count(F.lit(1)).alias("m"))
-    fav = fav.join(read_in_cat, ["user_id", "category_id"])
     # Position of each article in its category's catalog order. Numbered by one distributed sort
     # over (category, seq) and shifted by each category's first number, so a category holding
     # a large share of the catalog is not sorted inside one task.

@@ -90,7 +90,8 @@ def similar_users(weights: DataFrame, k: int = 30, hot_event_users: int = HOT_EV
         members = hot.select("event", F.col("user").alias("neighbour"), F.col("w").alias("nw"))
         hot_scores = (sig_terms.join(members, "event")
                                .groupBy("sig", "neighbour").agg(F.sum(F.col("sw") * F.col("nw")).alias("hs")))
-        sig_top = group_top_k(hot_scores, ["sig"], k + 1, [F.col("hs").desc(), F.col("neighbour")], "_r")
+        # Rounded like the final ranking, so that equal scores are cut by id here too.
+        sig_top = group_top_k(hot_scores, ["sig"], k + 1, [F.round("hs", 9).desc(), F.col("neighbour")], "_r")
         hot_cands = (sig_of_left.join(sig_top.select("sig", "neighbour"), "sig")
                                 .where(F.col("user") != F.col("neighbour"))
                                 .select("user", "neighbour"))

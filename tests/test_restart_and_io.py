@@ -78,7 +78,7 @@ def test_csv_scan_selects_by_name(spark, tmp_path):
 
 def _hour_files(spark, folder, hours):
     """Made-up click rows: each hourly file holds its own clicks, a re-delivered copy of one
-    earlier click, and a click from 30 hours before the file."""
+    earlier click, a click from 30 hours before the file and, from the 40th file on, one from 39 hours before."""
     base = 1_772_323_200_000
     hour = 3_600_000
     for h in hours:
@@ -88,6 +88,8 @@ def _hour_files(spark, folder, hours):
             rows.append((1, 10, base, 3, 100 + h - 1, base + (h - 1) * hour + 60_000, 1, 2, 3, 4, h - 1))
         if h >= 30:
             rows.append((9, 99, base, 1, 999, base + (h - 30) * hour + 5_000, 0, 1, 1, 1, h))
+        if h >= 39:
+            rows.append((8, 98, base, 1, 998, base + (h - 39) * hour + 5_000, 0, 1, 1, 1, h))
         df = spark.createDataFrame(rows, SCHEMAS["click_log"])
         path = os.path.join(folder, f"hour={h:03d}")
         df.coalesce(1).write.parquet(path)
@@ -106,6 +108,7 @@ def test_stream_ingest_restarts_without_loss_or_duplicates(spark, tmp_path):
     raw = spark.read.schema(SCHEMAS["click_log"]).option("recursiveFileLookup", "true").parquet(src)
     assert got.count() == raw.distinct().count()
     assert got.where("session_id = 99").count() == 10          # every 30-hour-late click kept
+    assert got.where("session_id = 98").count() == 1           # later than any usual delivery
     assert got.select("click_date").distinct().count() >= 1
 
 
