@@ -269,11 +269,11 @@ def user_activity_tiers(clicks: DataFrame, active: int = 5, power: int = 20) ->
                         F.count_if(F.col("c") > power).alias("power"))
 
 
-def user_retention(clicks: DataFrame, max_users: int = 10_000) -> DataFrame:
-    """Whole 24-hour spans from first to last click for the most active users."""
+def user_retention(clicks: DataFrame, max_users: int | None = 10_000) -> DataFrame:
+    """Whole 24-hour spans from first to last click for the most active users, or all without ``max_users``."""
     per_user = clicks.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"), F.min("click_timestamp").alias("lo"),
                                             F.max("click_timestamp").alias("hi"))
-    kept = per_user.orderBy(F.col("c").desc(), "user_id").limit(max_users)
+    kept = per_user if max_users is None else per_user.orderBy(F.col("c").desc(), "user_id").limit(max_users)
     days = F.floor((F.col("hi") - F.col("lo")) / F.lit(DAY_MS))
     return kept.select(days.alias("d")).agg(
         F.count(F.lit(1)).alias("users"), F.avg("d").alias("avg_active_days"),
@@ -318,3 +318,42 @@ def audience_report(clicks: DataFrame, articles: DataFrame, user_id: int | None
     report = report.crossJoin(user_activity_tiers(clicks).select(F.struct("*").alias("activity")))
     report = report.crossJoin(user_retention(clicks).select(F.struct("*").alias("retention")))
     return report.select(F.lit(user_id).cast("bigint").alias("user_id"), "*")
+
+
+def least_active_reader(clicks: DataFrame) -> int | None:
+    counts = clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
+    first = counts.orderBy("c", "user_id").first()
+    return first and first.user_id
+
+
+def reader_report(clicks: DataFrame, articles: DataFrame, reader: int | None) -> DataFrame:
+    """One row for one reader: articles to offer, their locations, and figures of the whole audience.
+
+    A reader without clicks gets the popular articles and locations, and the newest articles while
+    nobody has clicked yet.
+    """
+    def ranked(df: DataFrame, value: str, name: str) -> DataFrame:
+        rows = F.sort_array(F.collect_list(F.struct("rank", F.col(value).alias("value"))))
+        return df.agg(F.transform(rows, lambda row: row["value"]).alias(name))
+
+    mine = F.col("user_id") == F.lit(reader)
+    if not clicks.where(mine).isEmpty():
+        recs = click_recommendations(clicks, articles, 5).where(mine)
+        places = user_location_preferences(clicks).where(mine & (F.col("rank") <= 5))
+    else:
+        recs = newest_articles(articles, 5) if clicks.isEmpty() else popular_articles(clicks, articles, 5)
+        places = top_click_locations(clicks, 5)
+    places = places.select("rank", F.struct("click_country", "click_region", "frequency").alias("place"))
+    peaks = peak_times(clicks, 3)
+    names = F.array(*(F.lit(name) for name in WEEKDAY_NAMES))
+    days = peaks.where("kind = 'weekday'").select("rank", F.get(names, F.col("value")).alias("name"))
+    tiers = user_activity_tiers(clicks).select(F.col("active").alias("active_readers"), F.col("power").alias("power_readers"))
+    sections = [ranked(recency_popularity(clicks, articles, 5), "article_id", "predicted_articles"),
+                ranked(places, "place", "locations"), ranked(peaks.where("kind = 'hour'"), "value", "peak_hours"),
+                ranked(days, "name", "peak_days"), preferred_platform(clicks).select("device", "environment"),
+                session_size_stats(clicks), ranked(popular_categories(clicks, articles, 3), "category_id", "popular_categories"),
+                tiers, user_retention(clicks, None).select("avg_active_days", "returning_pct")]
+    report = ranked(recs, "article_id", "recommended_articles")
+    for section in sections:
+        report = report.crossJoin(section)  # one row each
+    return report.select(F.lit(reader).cast("bigint").alias("user_id"), "*")

@@ -35,6 +35,17 @@ SELECT user_id, session_id, epoch_ms(session_start) AS session_start_time, sessi
 FROM click_log"""
 
 
+ARTICLE_INGEST_SQL = """
+SELECT article_id, seq, category_id, epoch_ms(created_at_ts) AS created_at, words_count FROM article_meta"""
+
+
+def article_ingest(spark: SparkSession, table_dir: str, out: str | None = None) -> DataFrame:
+    """Articles with their publication times, written as a table; a re-run with the same ``out`` reuses it."""
+    typed = cs.typed_articles(_articles(spark, table_dir))
+    return write_table(typed.select("article_id", "seq", "category_id", "created_at", "words_count"),
+                       out or fresh_output(spark, "articles"))
+
+
 def click_user_sample(spark: SparkSession, table_dir: str) -> DataFrame:
     """All clicks of up to 10,000 randomly chosen readers."""
     return cs.sample_users(_clicks(spark, table_dir), 10_000, 42)
@@ -335,3 +346,9 @@ def approx_daily_readers(spark: SparkSession, table_dir: str) -> DataFrame:
 def audience_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """The general audience report (no reader given)."""
     return cs.audience_report(_clicks(spark, table_dir), _articles(spark, table_dir), None)
+
+
+def audience_report_for_reader(spark: SparkSession, table_dir: str, reader: int | None = None) -> DataFrame:
+    """The audience report for one reader, by default the one with the fewest clicks."""
+    clicks = _clicks(spark, table_dir)
+    return cs.reader_report(clicks, _articles(spark, table_dir), cs.least_active_reader(clicks) if reader is None else reader)

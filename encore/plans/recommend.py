@@ -193,8 +193,7 @@ profile AS (SELECT l.user, t.term, sum(t.weight) / n.c AS weight
 
 CONTENT_PROFILES_SQL = "WITH " + _PROFILE_SQL + "\nSELECT user, term, weight FROM profile"
 
-CONTENT_RECOMMENDATIONS_SQL = "WITH " + _PROFILE_SQL + "," + _LOCS_SQL + """,
-cands AS (SELECT event FROM rsvps GROUP BY event ORDER BY min(seq), event LIMIT 1000),
+_TEXT_MATCH_SQL = """,
 pn AS (SELECT user, sqrt(sum(weight * weight)) AS n FROM profile GROUP BY user),
 en AS (SELECT event_id, sqrt(sum(weight * weight)) AS n FROM tfidf GROUP BY event_id),
 dots AS (SELECT p.user, t.event_id, sum(p.weight * t.weight) AS dot
@@ -215,6 +214,17 @@ SELECT user, CAST(rank AS INTEGER) AS rank, event_id, predicted_interest, locati
   FROM scored WHERE sim * (1 + location_score) > 0)
 WHERE rank <= 5"""
 
+CONTENT_RECOMMENDATIONS_SQL = "WITH " + _PROFILE_SQL + "," + _LOCS_SQL + """,
+cands AS (SELECT event FROM rsvps GROUP BY event ORDER BY min(seq), event LIMIT 1000)""" + _TEXT_MATCH_SQL
+
+CATALOG_RECOMMENDATIONS_SQL = "WITH " + _TFIDF_SQL + "," + _LOCS_SQL + """,
+likes AS (SELECT user, event FROM (SELECT DISTINCT ON (seq) * FROM rsvps WHERE interested = 1 ORDER BY seq)),
+nlikes AS (SELECT user, count(*) AS c FROM likes GROUP BY user),
+profile AS (SELECT l.user, t.term, sum(t.weight) / n.c AS weight
+            FROM likes l JOIN tfidf t ON t.event_id = l.event JOIN nlikes n ON n.user = l.user
+            GROUP BY l.user, t.term, n.c),
+cands AS (SELECT event_id AS event FROM ev)""" + _TEXT_MATCH_SQL
+
 
 def listing_tfidf(spark: SparkSession, table_dir: str) -> DataFrame:
     """TF-IDF weights of each listing's text over a 30-term vocabulary."""
@@ -237,6 +247,12 @@ def content_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
     return hybrid.content_recs(inputs(spark, table_dir), 5)
 
 
+def catalog_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five events of the whole catalog closest in text to everything a user liked."""
+    given = inputs(spark, table_dir)
+    return content.catalog_recommendations(given.rsvps, given.vectors, given.user_locs, given.event_locs)
+
+
 # ---------------------------------------------------------------- hybrid and location priority
 
 def hybrid_recommendations(spark: SparkSession, table_dir: str) -> DataFrame:

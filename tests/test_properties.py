@@ -89,6 +89,40 @@ def _rsvps_with_hot_event(spark, seed=5):
     return spark.createDataFrame(rows, "user string, event string, interested int, seq bigint")
 
 
+def test_tied_neighbours_of_a_hot_event_come_by_id(spark):
+    rows = [(f"{first}{i}", "HOT", 1, i) for i in range(6) for first in "za"]
+    weights = collaborative.interaction_weights(spark.createDataFrame(rows, "user string, event string, interested int, seq bigint"))
+    got = collaborative.similar_users(weights, 3, hot_event_users=2).where("user = 'z5'").orderBy("rank").collect()
+    assert [r.neighbour for r in got] == ["a0", "a1", "a2"]
+
+
+def test_catalog_blocks_do_not_change_the_recommendations(spark, sf0001):
+    from encore.operators import content
+    from encore.plans.recommend import inputs
+    given = inputs(spark, sf0001)
+    whole, split = (sorted((r.user, r.rank, r.event_id) for r in content.catalog_recommendations(
+        given.rsvps, given.vectors, given.user_locs, given.event_locs, block=size).collect()) for size in (100_000, 40))
+    assert whole == split and whole
+
+
+def test_report_for_readers_with_and_without_clicks(spark):
+    from encore.operators import clickstream
+    from encore.tables import SCHEMAS
+    hour = 3_600_000
+    # Made-up clicks: reader 1 reads article 10 twice, reader 2 article 11 once, without a known place.
+    clicks = spark.createDataFrame([(1, 1, 0, 2, 10, 0, 4, 1, 7, 8, 0), (1, 1, 0, 2, 10, hour, 4, 1, 7, 8, 1),
+                                    (2, 2, 0, 5, 11, 49 * hour, 4, 3, None, None, 49)], SCHEMAS["click_log"])
+    articles = spark.createDataFrame([(10, 1, 5, 0, 100), (11, 2, 6, 1, 100)],
+                                     "article_id bigint, seq bigint, category_id int, created_at_ts bigint, words_count int")
+    assert clickstream.least_active_reader(clicks) == 2
+    for reader in (2, 99):
+        row = clickstream.reader_report(clicks, articles, reader).first()
+        assert row.user_id == reader and row.recommended_articles == [10, 11]
+        assert [tuple(place) for place in row.locations] == [(7, 8, 2)]
+        assert row.peak_days[:2] == ["Thursday", "Saturday"] and row.device == 1 and row.popular_categories == [5, 6]
+    assert clickstream.reader_report(clicks.limit(0), articles, 1).first().recommended_articles == [11, 10]
+
+
 def test_similar_users_hot_path_equals_all_pairs(spark):
     weights = collaborative.interaction_weights(_rsvps_with_hot_event(spark))
     exact = collaborative.similar_users(weights, 5, hot_event_users=10_000).collect()
