@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(compared.select(F.col("node").alias("b"), F.col("values").alias("other")), "b"))
         return spread(both).where(_aligned(F.col("one"), F.col("other"), similarity)).select("a", "b")
 
-    groups = similar_groups(members, similar)
+    groups = similar_groups(members, similar, lambda some: compared.join(some, "node", "left_semi"), similarity)
     named = texts.join(groups, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("first").alias("keep"), F.sum("copies").alias("class_size"))
     by_text = staged(named.join(classes, "component").select("node", "copies", "keep", "class_size"), "classes")

@@ -13,7 +13,7 @@ from encore.llm import byte_bpe, digest_index, language_model, lattice_dedup, li
 from encore.llm.common import tokenizer_file
 from encore.llm.html_text import extract, main_text
 from encore.llm.line_dedup import deduplicate_lines
-from encore.llm.linking import connected_components
+from encore.llm.linking import colliding, connected_components, similar_groups
 from encore.llm.order_minhash import aligned_share, near_duplicates, shingles
 from encore.llm.toxicity import document_toxicity
 from oracle import assert_same, run_sql
@@ -118,6 +118,25 @@ def test_components(spark):
     assert got == {i: 0 for i in range(21)} | {100: 100, 101: 100, 102: 100}
 
 
+def test_crowded_bucket_is_compared_in_full(spark):
+    from pyspark.sql import functions as F
+    # One key for all: a large linked group, many that resemble nothing, and one more similar pair.
+    family, lonely = 2000, 300
+    sets = {i: [*range(20), 1000 + i] for i in range(family)}
+    sets |= {family + i: [100_000 + 50 * i + j for j in range(21)] for i in range(lonely)}
+    sets |= {9000: [*range(500, 520)], 9001: [*range(500, 521)]}
+    held = spark.createDataFrame(list(sets.items()), "node long, values array<long>")
+
+    def similar(pairs):
+        both = (pairs.join(held.select(F.col("node").alias("a"), F.col("values").alias("one")), "a")
+                .join(held.select(F.col("node").alias("b"), F.col("values").alias("other")), "b"))
+        return both.where(F.size(F.array_intersect("one", "other")) >= 0.8 * F.size(F.array_union("one", "other"))).select("a", "b")
+
+    members = colliding(held.select(F.lit(1).cast("long").alias("key"), "node"))
+    groups = similar_groups(members, similar, lambda nodes: held.join(nodes, "node", "left_semi"), 0.8)
+    assert {r.node: r.component for r in groups.collect()} == {i: 0 for i in range(family)} | {9000: 9000, 9001: 9000}
+
+
 def test_near_duplicates(spark, odd_docs):
     words = _words(1, 200)
     edited = words[:50] + ["changed"] + words[51:]
