@@ -2,7 +2,8 @@
 
 A page is parsed into a tree without its menus, forms and other furniture. Every paragraph gives
 points for its length and commas to the elements around it; an element's points are discounted
-by the share of its text that is links. The best container is kept with those of its siblings
+by the share of its text that is links. Elements whose class or id names furniture go too, unless
+they hold most of the page's paragraphs; those only start with fewer points. The best container is kept with those of its siblings
 that score well too.
 """
 
@@ -34,63 +35,64 @@ ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = frozenset(("article", "main"))
+#: Any other start tag ends the head.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: A block of so many characters is a paragraph, also outside a p element.
+PARAGRAPH = 80
 #: A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "points", "text_length", "link_length")
+    __slots__ = ("tag", "parent", "children", "marked", "points", "text_length", "link_length")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent, self.children = tag, parent, []
+    def __init__(self, tag: str, parent: Element | None, marked: bool = False):
+        self.tag, self.parent, self.children, self.marked = tag, parent, [], marked
         self.points = 25.0 if tag in ARTICLE else 0.0
         self.text_length = self.link_length = 0
 
 
 class PageTree(HTMLParser):
-    """Builds the tree; text and elements inside furniture are left out."""
+    """Builds the tree; furniture is read by the same rules, but its parent does not hold it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
-        self.skipped: list[str] = []
+        self.marked: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
+        if self.open.tag == "head" and tag not in HEAD:
+            self.open = self.open.parent
         if tag in ("html", "body"):
             return
         if tag not in INLINE:
-            self._end("p", {"table", "td", "li"})
+            self._end("p", {"table", "td", "li"} | FURNITURE)
             for name in ENDS.get(tag, ()):
-                self._end(name, {"table", "ul", "ol", "dl", "select"})
+                self._end(name, {"table", "ul", "ol", "dl"} | FURNITURE)
         if tag in VOID:
             if tag not in INLINE:
                 self.open.children.append(Element(tag, self.open))
             elif tag == "br":
                 self.open.children.append(" ")
-        elif tag in FURNITURE or tag not in ARTICLE and self._marked(attrs):
-            self.skipped.append(tag)
-            if tag not in INLINE:
-                self.open.children.append(Element("hr", self.open))
         else:
-            self.open.children.append(element := Element(tag, self.open))
+            element = Element(tag, self.open, tag not in ARTICLE and self._marked(attrs))
+            if tag in FURNITURE or any(name == "hidden" for name, _ in attrs):
+                if tag not in INLINE:
+                    self.open.children.append(Element("hr", self.open))
+            else:
+                self.open.children.append(element)
+                if element.marked:
+                    self.marked.append(element)
             self.open = element
 
     @staticmethod
     def _marked(attrs: list) -> bool:
-        return any(name == "hidden" or name in ("class", "id", "role") and value
-                   and not MARKS.isdisjoint(word.lower() for word in WORDS.findall(value))
+        return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(word.lower() for word in WORDS.findall(value))
                    for name, value in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-        elif tag not in VOID:
+        if tag not in VOID:
             self._end(tag, () if tag not in INLINE else None)
 
     def _end(self, tag: str, within) -> None:
@@ -105,8 +107,7 @@ class PageTree(HTMLParser):
             element = element.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.open.children.append(data)
+        self.open.children.append(data)
 
 
 def blocks(top: Element) -> Iterator[tuple[Element, str, int]]:
@@ -134,6 +135,26 @@ def blocks(top: Element) -> Iterator[tuple[Element, str, int]]:
             stack.append((child, iter(child.children), child, linked))
 
 
+def drop_marked(tree: PageTree) -> None:
+    """Take marked elements out of the tree, but for those that hold most of the page's paragraphs."""
+    if not tree.marked:
+        return
+    total, held = 0, dict.fromkeys(map(id, tree.marked), 0)
+    for block, text, links in blocks(tree.root):
+        if links < 0.25 * len(text) and (block.tag == "p" or len(text) > PARAGRAPH):
+            total += len(text)
+            element = block
+            while element is not None:
+                if element.marked:
+                    held[id(element)] = held.get(id(element), 0) + len(text)
+                element = element.parent
+    for element in tree.marked:
+        if held[id(element)] > 0.5 * total:
+            element.points = -25.0
+        else:
+            element.tag, element.children = "br" if element.tag in INLINE else "hr", []
+
+
 def best_parts(root: Element) -> list[Element]:
     """The best container and the siblings to keep with it, in page order."""
     scored: dict[int, Element] = {}
@@ -167,7 +188,7 @@ def best_parts(root: Element) -> list[Element]:
         return [best]
     least = max(10.0, 0.2 * score(best))
     return [child for child in best.parent.children if child is best or isinstance(child, Element)
-            and child.text_length and (score(child) >= least or child.tag == "p" and child.text_length > 80
+            and child.text_length and (score(child) >= least or child.tag == "p" and child.text_length > PARAGRAPH
                                        and child.link_length < 0.25 * child.text_length)]
 
 
@@ -176,6 +197,7 @@ def main_text(html: str) -> str:
     tree = PageTree()
     tree.feed(CUT_TAG.sub("", html))
     tree.close()
+    drop_marked(tree)
     return "\n\n".join(text for part in best_parts(tree.root) for _, text, _ in blocks(part))
 
 

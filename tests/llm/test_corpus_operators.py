@@ -84,6 +84,15 @@ def test_page_text():
     assert main_text(plain).endswith("\n\nEnd.") and "One" not in main_text(plain)
 
 
+def test_page_text_after_unclosed_and_inside_marked_elements():
+    article = "".join(f"<p>Paragraph {i} of the article, with some more words." for i in range(5))
+    expected = "\n\n".join(f"Paragraph {i} of the article, with some more words." for i in range(5))
+    assert main_text(f'<body><div><p class="ad">Buy{article}</div></body>') == expected
+    assert main_text(f'<body><ul><li class="promo">Buy<li>{article}</ul></body>') == expected
+    assert main_text(f"<head><title>T</title><body><div>{article}</div></body>") == expected
+    assert main_text(f'<body><div class="content no-sidebar">{article}<div class="share">Share</div></div></body>') == expected
+
+
 def test_page_columns_stay(spark):
     got = extract(spark.createDataFrame([(1, None, "old")], "page_id long, html string, text string")).collect()
     assert [r.asDict() for r in got] == [{"page_id": 1, "text": ""}]
