@@ -161,6 +161,15 @@ def test_near_duplicates(spark, odd_docs):
     assert all(r.kept for r in got if r.doc_id in (1, 2, 3))
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    from corpus_pipeline import drop_near_duplicates
+    one, other = " ".join(_words(8, 30)), " ".join(_words(9, 30))
+    rows = [(1, one)] * 5 + [(None, other)] * 4 + [(2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (None, other), (2, "")], key=str)
+
+
 def test_line_dedup(spark):
     line, other = " ".join(_words(3, 20)), " ".join(_words(4, 20))
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line}!\nshort"), (3, other), (4, None), (5, "")]
