@@ -1,9 +1,9 @@
 """Near-duplicate documents by order MinHash.
 
 A text is a sequence of five-word shingles; a shingle that occurs again counts as another one.
-Each sketch takes the eight shingles with the smallest hash values and keeps them in text order, so
-texts collide when they share shingles in the same order, as edited copies do. Candidates are
-verified by aligning their shingle sequences within a band.
+Each sketch takes the eight shingles with the smallest hash values (four from short texts) and keeps
+them in text order, so texts collide when they share shingles in the same order, as edited copies
+do. Candidates are verified by aligning their shingle sequences within a band.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ SIMILARITY = 0.8
 #: With 40 sketches of 8 shingles, a pair at the threshold is missed once in 1,500 times, and less
 #: similar members of a large family of copies seldom collide.
 SKETCHES, SAMPLED = 40, 8
+#: Texts with fewer shingles are sampled by fours, which an edit is less likely to touch. Texts that
+#: are longer, but can be similar to one of those, have keys of both sizes.
+SHORT, SAMPLED_SHORT = 64, 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.array([pow(int(_MIX), 2 * i + 3, 1 << 64) | 1 for i in range(SKETCHES)], np.uint64)[:, None]
@@ -60,13 +63,19 @@ def sketch(text: str) -> np.ndarray:
     if not len(own):
         return np.zeros(0, np.int64)
     values = _scattered(own * _SEEDS)
-    taken = (np.argpartition(values, SAMPLED - 1, axis=1)[:, :SAMPLED] if len(own) > SAMPLED
+    sizes = [SAMPLED_SHORT] * (len(own) * SIMILARITY < SHORT) + [SAMPLED] * (len(own) >= SHORT)
+    return np.concatenate([_sampled(own, values, size) for size in sizes]).view(np.int64)
+
+
+def _sampled(own: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """A key for each row of ``values``: the shingles with its ``size`` smallest values, in text order."""
+    taken = (np.argpartition(values, size - 1, axis=1)[:, :size] if len(own) > size
              else np.tile(np.arange(len(own)), (SKETCHES, 1)))
     taken.sort(axis=1)
     keys = _SEEDS[:, 0].copy()
     for column in taken.T:
         keys = _scattered(keys * _MIX + own[column])
-    return keys.view(np.int64)
+    return keys
 
 
 @F.pandas_udf(ArrayType(LongType()))

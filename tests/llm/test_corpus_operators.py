@@ -170,6 +170,15 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     assert sorted(got, key=str) == sorted([(1, one), (None, other), (2, "")], key=str)
 
 
+def test_short_near_duplicates(spark):
+    rows = []
+    for i, count in enumerate([8, 9, 11, 12, 40, 66, 67, 68, 75]):
+        words = _words(50 + i, count + 1)
+        rows += [(2 * i, " ".join(words[:-1])), (2 * i + 1, " ".join(words))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_line_dedup(spark):
     line, other = " ".join(_words(3, 20)), " ".join(_words(4, 20))
     rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line}!\nshort"), (3, other), (4, None), (5, "")]
