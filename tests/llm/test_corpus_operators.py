@@ -187,6 +187,29 @@ def test_line_dedup(spark):
     assert got == {1: (rows[0][1], 0, "kept"), 2: ("short", 1, "kept"), 3: ("", 1, "kept"), 4: (None, 0, "kept"), 5: ("", 0, "kept")}
 
 
+def test_line_dedup_without_spaces_and_in_upper_case(spark):
+    rng = random.Random(5)
+    unspaced = "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(80))  # made-up text without meaning
+    spaced = " ".join(_words(6, 12))
+    texts = [unspaced, unspaced[:40] + unspaced[41:], spaced, spaced.upper()]
+    got = deduplicate_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 1, 2: 0, 3: 1}
+
+
+def test_line_dedup_finds_edited_lines(spark):
+    rng, rows = random.Random(7), []
+    for i in range(600):
+        line = list(" ".join(_words(100 + i, 8 + i % 30)))
+        edited = line.copy()
+        for place in rng.sample(range(len(line)), max(1, len(line) // 60)):
+            edited[place] = "z"
+        one, other = ({"".join(text[k:k + 5]) for k in range(len(text) - 4)} for text in (line, edited))
+        if len(one & other) >= 0.8 * len(one | other):
+            rows += [(2 * i, "".join(line)), (2 * i + 1, "".join(edited))]
+    removed = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 1").count()
+    assert len(rows) > 600 and removed >= 0.99 * len(rows) / 2
+
+
 def test_lattice_links(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((60, 64))
