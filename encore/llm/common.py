@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,3 +83,23 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before costly work on each; small inputs too use every core."""
     spark = rows.sparkSession
     return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+
+
+#: Bytes of a text that are split into words at once.
+PART = 1 << 20
+
+
+def word_bytes(kept: str) -> bytes:
+    """Translation table: A-Z in lower case, ``kept`` and the bytes of non-ASCII characters as they are, else a space."""
+    lower = {ord(letter): ord(letter.lower()) for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+    return bytes(byte if byte >= 0x80 or chr(byte) in kept else lower.get(byte, 32) for byte in range(256))
+
+
+def words_in_parts(text: str, table: bytes) -> Iterator[list[bytes]]:
+    """Words of a text after translating its bytes by ``table``, a bounded part of it at a time."""
+    letters, start = text.encode().translate(table), 0
+    while start < len(letters):
+        end = letters.find(b" ", start + PART)  # a part ends between words
+        end = len(letters) if end < 0 else end
+        yield letters[start:end].split()
+        start = end
