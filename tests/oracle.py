@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["listings", "attendees", "friend_lists", "rsvps", "target_users", "search_log",
           "event_reviews", "social_posts", "box_office", "article_meta", "click_log",
-          "organizer_reports", "documents"]
+          "organizer_reports", "documents", "benchmark"]
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
