@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.ranking import global_rank
+
 
 def cumulative_counts(df: DataFrame, value: str) -> DataFrame:
     """(value, cnt, end) with ``end`` the number of non-null rows whose value is <= this one."""
@@ -51,3 +53,15 @@ def exact_percentiles(df: DataFrame, value: str, qs: Sequence[float]) -> DataFra
     for extra in out[1:]:
         row = row.crossJoin(extra)
     return row
+
+
+def group_medians(df: DataFrame, by: str, value: str) -> DataFrame:
+    """(by, median): the exact median of each group; of an even number the mean of the middle two.
+
+    Rows are numbered in one sort over all groups, so no group is gathered in one task.
+    """
+    numbered = global_rank(df.select(by, value), [by, value], "_at")
+    groups = numbered.groupBy(by).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    middle = groups.select(by, F.explode(F.array_distinct(F.array(
+        F.col("_first") + F.floor((F.col("_n") - 1) / 2), F.col("_first") + F.floor(F.col("_n") / 2)))).alias("_at"))
+    return middle.join(numbered.select("_at", value), "_at").groupBy(by).agg(F.avg(value).alias("median"))

@@ -61,3 +61,22 @@ def group_top_k(df: DataFrame, by: Sequence[str], k: int, order: Sequence[Column
 def group_argmax(df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """The first row per group by ``order`` (k = 1), without a rank column."""
     return group_top_k(df, by, 1, order, "_pick").drop("_pick")
+
+
+def next_in_group(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group, null in a group's last row.
+
+    Rows are sorted over all tasks, so a group may be larger than a task. The last row of each task
+    continues with the first row of the next task.
+    """
+    from encore.session import cut_lineage
+
+    keys = [*by, *order]
+    local = cut_lineage(df.orderBy(*keys).withColumn("_pid", F.spark_partition_id()).withColumn("_i", F.monotonically_increasing_id()))
+    here = F.struct(F.struct(*by).alias("of"), F.col(value).alias("next"))
+    firsts = local.groupBy("_pid").agg(F.min_by(here, "_i").alias("_first"))
+    after = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_after"))
+    following = F.coalesce(F.lead(here).over(Window.partitionBy("_pid").orderBy("_i")), F.col("_after"))
+    # One small row for each task of the sort.
+    joined = local.join(F.broadcast(after), "_pid").withColumn("_next", following)
+    return joined.withColumn(name, F.when(F.col("_next.of") == F.struct(*by), F.col("_next.next"))).drop("_pid", "_i", "_after", "_next")

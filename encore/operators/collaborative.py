@@ -1,18 +1,4 @@
-"""User-based collaborative filtering over RSVP interest, with location boosts.
-
-``similar_users`` finds every user's k most cosine-similar users exactly, without ever
-enumerating the pairs inside a hot event:
-
-* events with at most ``hot_event_users`` interested users ("cold") are self-joined, giving the
-  partial dot product of every pair that shares one; this costs at most that many partners per
-  user and event;
-* for "hot" events, a user's contribution depends only on its hot-event signature (the hot
-  events it likes and its weights there). For each distinct signature the k + 1 best partners by
-  hot-only score are found with one pass over the hot events' members (a join of a small
-  signature table against them, then a partial top-k). Weights are non-negative, so a pair's
-  full similarity is never below its hot-only score; hence a user's top k always lies within its
-  cold partners plus its signature's top k + 1, and only those candidates are scored exactly.
-"""
+"""User-based collaborative filtering over RSVP interest, with location boosts."""
 
 from __future__ import annotations
 
@@ -21,10 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.ranking import group_top_k
 from encore.functions.text import split_whitespace
-from encore.session import cut_lineage
-
-HOT_EVENT_USERS = 1000
-
+from encore.operators.neighbours import cosine_neighbours
 
 # ---------------------------------------------------------------- friends
 
@@ -53,59 +36,14 @@ def interaction_weights(rsvps: DataFrame) -> DataFrame:
                  .agg(F.coalesce(F.sum(F.coalesce("interested", F.lit(0))), F.lit(0)).cast("bigint").alias("weight")))
 
 
-def user_norms(weights: DataFrame) -> DataFrame:
-    return (weights.groupBy("user").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-                   .where(F.col("norm") > 0))
-
-
-def similar_users(weights: DataFrame, k: int = 30, hot_event_users: int = HOT_EVENT_USERS,
-                  users: DataFrame | None = None) -> DataFrame:
-    """(user, rank, neighbour, similarity): the k most cosine-similar other users, positive only.
+def similar_users(weights: DataFrame, k: int = 30, users: DataFrame | None = None) -> DataFrame:
+    """(user, rank, neighbour, similarity): the k users with the most similar interest, positive only.
 
     ``users`` optionally restricts the left side (the users to find neighbours for).
     """
-    # Unit-length interest vectors: a pair's cosine is then just the sum of products.
-    norms = user_norms(weights)
-    w = (weights.where(F.col("weight") != 0).join(norms, "user")
-                .select("user", "event", F.col("weight").cast("double").alias("raw"),
-                        (F.col("weight") / F.col("norm")).alias("w")))
-    sizes = w.groupBy("event").agg(F.count(F.lit(1)).alias("_n"))
-    # Every branch below reads this table; write it once instead of re-aggregating the RSVPs.
-    w = cut_lineage(w.join(sizes, "event"))
-    cold = w.where(F.col("_n") <= hot_event_users).drop("_n")
-    hot = w.where(F.col("_n") > hot_event_users).drop("_n")
-    left_cold = cold if users is None else cold.join(users, "user", "left_semi")
-
-    # Cosine contributions through cold events.
-    parts = (left_cold.join(cold.select("event", F.col("user").alias("neighbour"), F.col("w").alias("w2")), "event")
-                      .where(F.col("user") != F.col("neighbour"))
-                      .groupBy("user", "neighbour").agg(F.sum(F.col("w") * F.col("w2")).alias("part")))
-
-    if not hot.isEmpty():
-        # Hot-event signatures: the sorted (event, raw weight) list of each user's hot events.
-        sig_of = hot.groupBy("user").agg(F.sort_array(F.collect_list(F.struct("event", "raw"))).alias("sig"))
-        sig_of_left = sig_of if users is None else sig_of.join(users, "user", "left_semi")
-        sig_terms = (sig_of_left.select("sig").distinct()
-                                .select("sig", F.inline("sig")).select("sig", "event", F.col("raw").alias("sw")))
-        members = hot.select("event", F.col("user").alias("neighbour"), F.col("w").alias("nw"))
-        hot_scores = (sig_terms.join(members, "event")
-                               .groupBy("sig", "neighbour").agg(F.sum(F.col("sw") * F.col("nw")).alias("hs")))
-        # Rounded like the final ranking, so that equal scores are cut by id here too.
-        sig_top = group_top_k(hot_scores, ["sig"], k + 1, [F.round("hs", 9).desc(), F.col("neighbour")], "_r")
-        hot_cands = (sig_of_left.join(sig_top.select("sig", "neighbour"), "sig")
-                                .where(F.col("user") != F.col("neighbour"))
-                                .select("user", "neighbour"))
-        # Exact hot contributions of every candidate pair (cold partners and signature tops).
-        cands = parts.select("user", "neighbour").unionByName(hot_cands).distinct()
-        mine = hot.select("user", "event", F.col("w").alias("hw1"))
-        theirs = hot.select(F.col("user").alias("neighbour"), "event", F.col("w").alias("hw2"))
-        hot_parts = (cands.join(mine, "user").join(theirs, ["neighbour", "event"])
-                          .groupBy("user", "neighbour").agg(F.sum(F.col("hw1") * F.col("hw2")).alias("part")))
-        parts = parts.unionByName(hot_parts)
-    scored = parts.groupBy("user", "neighbour").agg(F.sum("part").alias("similarity"))
-    best = group_top_k(scored.where(F.col("similarity") > 0), ["user"], k,
-                       [F.round("similarity", 9).desc(), F.col("neighbour")])
-    return best.select("user", "rank", "neighbour", "similarity")
+    vectors = weights.select(F.col("user").alias("item"), F.col("event").alias("feature"), "weight")
+    seekers = None if users is None else users.select(F.col("user").alias("item"))
+    return cosine_neighbours(vectors, k, seekers).select(F.col("item").alias("user"), "rank", "neighbour", "similarity")
 
 
 # ---------------------------------------------------------------- location match
@@ -140,11 +78,11 @@ def cf_candidates(weights: DataFrame, neighbours: DataFrame, n: int = 5) -> Data
 
 
 def cf_recommendations(weights: DataFrame, user_locs: DataFrame, event_locs: DataFrame, n: int = 5,
-                       boost: float = 0.5, k: int = 30, hot_event_users: int = HOT_EVENT_USERS,
+                       boost: float = 0.5, k: int = 30,
                        neighbours: DataFrame | None = None) -> DataFrame:
     """(user, rank, event_id, predicted_interest, location_score): cf_score·(1 + boost·loc), best n."""
     if neighbours is None:
-        neighbours = similar_users(weights, k, hot_event_users)
+        neighbours = similar_users(weights, k)
     cands = location_scores(cf_candidates(weights, neighbours, n), user_locs, event_locs)
     scored = cands.withColumn("predicted_interest", F.col("cf_score") * (F.lit(1.0) + F.lit(boost) * F.col("location_score")))
     best = group_top_k(scored, ["user"], n, [F.round("predicted_interest", 9).desc(), F.col("event_id")])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import articles as art
 from encore.operators import clickstream as cs
+from encore.operators import reading
 from encore.plans.common import raw
 from encore.session import fresh_output
 from encore.sources.sinks import write_table
@@ -352,3 +353,54 @@ def audience_report_for_reader(spark: SparkSession, table_dir: str, reader: int
     """The audience report for one reader, by default the one with the fewest clicks."""
     clicks = _clicks(spark, table_dir)
     return cs.reader_report(clicks, _articles(spark, table_dir), cs.least_active_reader(clicks) if reader is None else reader)
+
+
+# ---------------------------------------------------------------- reading
+
+CO_READ_ARTICLES_SQL = """
+WITH reads AS (SELECT DISTINCT click_article_id AS a, user_id, session_id FROM click_log),
+sizes AS (SELECT a, count(*) AS n FROM reads GROUP BY a),
+pairs AS (SELECT x.a, y.a AS b, count(*) AS shared FROM reads x JOIN reads y USING (user_id, session_id) WHERE x.a <> y.a GROUP BY ALL),
+scored AS (SELECT p.a, p.b, shared, shared / sqrt(s.n * t.n) AS similarity FROM pairs p JOIN sizes s ON s.a = p.a JOIN sizes t ON t.a = p.b)
+SELECT a AS article_id, rank::INT AS rank, b AS neighbour_id, shared AS shared_sessions, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY a ORDER BY round(similarity, 9) DESC, b) AS rank FROM scored)
+WHERE rank <= 10"""
+
+
+def co_read_articles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every article, the ten articles most strongly read in the same sessions."""
+    return reading.co_read_articles(_clicks(spark, table_dir))
+
+
+ARTICLE_ENGAGEMENT_SQL = """
+WITH timed AS (
+  SELECT click_article_id, user_id, session_id,
+         (lead(click_timestamp) OVER (PARTITION BY user_id, session_id ORDER BY click_timestamp, click_article_id) - click_timestamp) / 1000 AS s
+  FROM (SELECT DISTINCT * FROM click_log))
+SELECT click_article_id, count(*) AS clicks, count(DISTINCT (user_id, session_id)) AS sessions, count(*) - count(s) AS exits,
+       avg(s) AS mean_seconds, median(s) AS median_seconds
+FROM timed GROUP BY click_article_id"""
+
+
+def article_engagement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long each article is read, and how often it ends a session."""
+    return reading.article_engagement(_clicks(spark, table_dir))
+
+
+FRONT_PAGE_BY_DAY_SQL = """
+WITH clicks AS (SELECT click_article_id AS article_id, epoch_ms(click_timestamp)::DATE AS clicked FROM click_log),
+days AS (SELECT unnest(range(min(clicked), max(clicked) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day FROM clicks),
+counts AS (SELECT day, article_id, count(*) AS n FROM days JOIN clicks ON clicked < day GROUP BY ALL),
+best AS (SELECT day, article_id FROM counts QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, article_id) <= 5),
+newest AS (
+  SELECT day, article_id, row_number() OVER (PARTITION BY day ORDER BY created_at_ts DESC, article_id) AS rank
+  FROM days JOIN article_meta ON epoch_ms(created_at_ts) < day WHERE day NOT IN (SELECT day FROM counts))
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY seq)::INT AS rank, article_id, category_id, 'popular' AS source
+FROM best JOIN article_meta USING (article_id)
+UNION ALL
+SELECT day, rank::INT, article_id, category_id, 'newest' FROM newest JOIN article_meta USING (article_id) WHERE rank <= 5"""
+
+
+def front_page_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Five articles for readers without a history, as known at the start of each day."""
+    return reading.front_page_by_day(_clicks(spark, table_dir), _articles(spark, table_dir))

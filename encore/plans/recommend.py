@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import collaborative as cf
 from encore.operators import content
-from encore.operators import hybrid
-from encore.plans.common import events, listing_locations as listing_locs, raw, user_locations
+from encore.operators import hybrid, new_events, scorecards
+from encore.plans.common import events, listing_locations as listing_locs, profiles, raw, user_locations
 from encore.session import fresh_output
 from encore.sources.sinks import commit_write, read_csv, write_csv
 
@@ -288,6 +288,87 @@ def batch_recommendations(spark: SparkSession, table_dir: str, batches: int = 4,
     return spark.read.parquet(*[_committed(spark, f"{out}/ranked/batch={b}") for b in range(batches)])
 
 
+_TWO_SIGNALS_SQL = "WITH " + _SIMILAR_SQL + "," + _TFIDF_SQL + "," + _LOCS_SQL + """,
+likes AS (SELECT user, event FROM (SELECT DISTINCT ON (seq) * FROM rsvps WHERE interested = 1 ORDER BY seq)),
+nlikes AS (SELECT user, count(*) AS c FROM likes GROUP BY user),
+profile AS (SELECT l.user, t.term, sum(t.weight) / n.c AS weight
+            FROM likes l JOIN tfidf t ON t.event_id = l.event JOIN nlikes n ON n.user = l.user GROUP BY l.user, t.term, n.c),
+pn AS (SELECT user, sqrt(sum(weight * weight)) AS pn FROM profile GROUP BY user),
+en AS (SELECT event_id AS event, sqrt(sum(weight * weight)) AS en FROM tfidf GROUP BY event_id),
+cf AS (SELECT n.user, w.event, sum(n.similarity * w.weight) AS score FROM neighbours n JOIN w ON w.user = n.neighbour
+       WHERE n.user IN (SELECT user FROM target_users) GROUP BY n.user, w.event),
+texts AS (SELECT p.user, t.event_id AS event, sum(p.weight * t.weight) AS dot FROM profile p JOIN tfidf t ON t.term = p.term
+          WHERE p.user IN (SELECT user FROM target_users) GROUP BY p.user, t.event_id),
+placed AS (
+  SELECT c.user, c.event, coalesce((CASE WHEN u.city = e.city AND u.city <> '' THEN 0.7 ELSE 0 END)
+                                   + (CASE WHEN u.country = e.country AND u.country <> '' THEN 0.3 ELSE 0 END), 0)::DOUBLE AS location_score
+  FROM candidates c LEFT JOIN uloc u ON u.user_id = c.user LEFT JOIN eloc e ON e.event_id = c.event),
+scored AS (
+  SELECT user, event, location_score, CASE WHEN score > 0 THEN 'cf' ELSE 'content' END AS source,
+         CASE WHEN score > 0 THEN score * (1 + 0.5 * location_score) * (1 + location_score)
+              ELSE coalesce(dot / (pn * en + 1e-8), 0) * (1 + location_score) END AS predicted_interest
+  FROM placed LEFT JOIN cf USING (user, event) LEFT JOIN texts USING (user, event) LEFT JOIN pn USING (user) LEFT JOIN en USING (event))"""
+_RANKED_SQL = "row_number() OVER (PARTITION BY user ORDER BY source, round(predicted_interest, 9) DESC, event)"
+
+SHOWN_EVENT_RANKING_SQL = _TWO_SIGNALS_SQL.replace(
+    "placed AS", "candidates AS (SELECT DISTINCT user, event FROM target_users),\nplaced AS") + f"""
+SELECT user, event, {_RANKED_SQL}::INT AS rank, predicted_interest, location_score, source FROM scored"""
+
+NEW_EVENT_RECOMMENDATIONS_SQL = _TWO_SIGNALS_SQL.replace("placed AS", """candidates AS (
+  SELECT user, event_id AS event FROM (SELECT DISTINCT user FROM target_users), ev
+  EXCEPT SELECT user, event FROM target_users EXCEPT SELECT user, event FROM rsvps WHERE interested = 1),
+placed AS""") + f""",
+pool AS (SELECT *, {_RANKED_SQL} AS place FROM scored WHERE predicted_interest > 0 QUALIFY place <= 20)
+SELECT user, rank::INT AS rank, event, predicted_interest, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY user ORDER BY CASE WHEN location_score >= 0.7 THEN 1 WHEN location_score > 0 THEN 2 ELSE 3 END,
+                               place) AS rank FROM pool)
+WHERE rank <= 10"""
+
+
+def shown_event_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The events each requested user was shown, by likely interest."""
+    shown = raw(spark, table_dir, "target_users")
+    return new_events.rank_shown_events(replace(inputs(spark, table_dir), users=shown.select("user").distinct()), shown)
+
+
+def new_event_recommendations(spark: SparkSession, table_dir: str, batches: int = 1, out: str | None = None) -> DataFrame:
+    """Ten new events of the whole catalog for every requested user, written as a header CSV of (user, event).
+
+    Users are split into ``batches`` groups. Each is committed on its own, so a re-run with the same
+    ``out`` folder goes on where the last one stopped. Returns (user, rank, event, predicted_interest, source).
+    """
+    out = out or fresh_output(spark, "new_event_recommendations")
+    shown = raw(spark, table_dir, "target_users")
+    shared, catalog = inputs(spark, table_dir), events(spark, table_dir)
+    for b in range(batches):
+        part = shown.where(F.pmod(F.xxhash64("user"), F.lit(batches)) == b)
+        ranked = f"{out}/ranked/batch={b}"
+        if _committed(spark, ranked) is None:
+            given = replace(shared, users=part.select("user").distinct(), _weights=shared.weights, _vectors=shared.vectors, _neighbours=None)
+            commit_write(new_events.recommend_new_events(given, part, catalog), ranked, "parquet")
+        write_csv(spark.read.parquet(_committed(spark, ranked)).select("user", "event"), f"{out}/csv/batch={b}")
+    return spark.read.parquet(*(_committed(spark, f"{out}/ranked/batch={b}") for b in range(batches)))
+
+
+EVENT_SCORECARD_SQL = r"""
+WITH ev AS (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq) = 1),
+answers AS (SELECT event, user, arg_max(coalesce(interested, 0), (responded_at, seq)) AS interested FROM rsvps GROUP BY event, user),
+responses AS (SELECT event AS event_id, count(*) AS responded, count(*) FILTER (interested = 1) AS interested FROM answers GROUP BY event),
+bookings AS (SELECT event_id, count(DISTINCT user_id) AS booked
+             FROM (SELECT user_id, unnest(regexp_extract_all(booked_events, '[^\[\], '']+')) AS event_id FROM attendees) GROUP BY event_id),
+rated AS (SELECT event_id, count(*) AS reviews, avg(rating) FILTER (rating BETWEEN 1 AND 5) AS mean_rating, avg(sentiment_score) AS mean_sentiment
+          FROM event_reviews GROUP BY event_id)
+SELECT event_id, name, genre, coalesce(responded, 0) AS responded, coalesce(interested, 0) AS interested, coalesce(booked, 0) AS booked,
+       coalesce(reviews, 0) AS reviews, mean_rating, mean_sentiment
+FROM ev LEFT JOIN responses USING (event_id) LEFT JOIN bookings USING (event_id) LEFT JOIN rated USING (event_id)"""
+
+
+def event_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Responses, bookings, ratings and sentiment of every listed event."""
+    return scorecards.event_scorecard(events(spark, table_dir), raw(spark, table_dir, "rsvps"), profiles(spark, table_dir),
+                                      raw(spark, table_dir, "event_reviews"))
+
+
 def _committed(spark: SparkSession, path: str) -> str:
     from encore.sources.sinks import committed_attempt
     return committed_attempt(spark, path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators import anomaly_model
 from encore.operators import sales as ops
 from encore.plans.common import raw
 from encore.session import fresh_output
@@ -290,3 +291,8 @@ def organizer_report(spark: SparkSession, table_dir: str) -> DataFrame:
     sales = _sales(spark, table_dir)
     commit_write(ops.organizer_report_document(sales).coalesce(1), fresh_output(spark, "organizer_report"), "json")
     return ops.sales_summary(sales)
+
+
+def sales_anomaly_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How likely each sale from 2026 on is anomalous, learned from the labelled sales before."""
+    return anomaly_model.anomaly_scores(raw(spark, table_dir, "box_office"))

@@ -84,8 +84,11 @@ def fresh_output(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Reliable checkpoint into the shared folder, so a lost executor does not replay the plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the shared folder and read it back, so a lost executor does not replay the plan.
 
+    Unlike a checkpoint this computes the rows once, and later joins know the table's size.
+    """
+    path = f"{shared_dir(df.sparkSession)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -92,7 +92,7 @@ def _rsvps_with_hot_event(spark, seed=5):
 def test_tied_neighbours_of_a_hot_event_come_by_id(spark):
     rows = [(f"{first}{i}", "HOT", 1, i) for i in range(6) for first in "za"]
     weights = collaborative.interaction_weights(spark.createDataFrame(rows, "user string, event string, interested int, seq bigint"))
-    got = collaborative.similar_users(weights, 3, hot_event_users=2).where("user = 'z5'").orderBy("rank").collect()
+    got = collaborative.similar_users(weights, 3).where("user = 'z5'").orderBy("rank").collect()
     assert [r.neighbour for r in got] == ["a0", "a1", "a2"]
 
 
@@ -123,21 +123,12 @@ def test_report_for_readers_with_and_without_clicks(spark):
     assert clickstream.reader_report(clicks.limit(0), articles, 1).first().recommended_articles == [11, 10]
 
 
-def test_similar_users_hot_path_equals_all_pairs(spark):
-    weights = collaborative.interaction_weights(_rsvps_with_hot_event(spark))
-    exact = collaborative.similar_users(weights, 5, hot_event_users=10_000).collect()
-    split = collaborative.similar_users(weights, 5, hot_event_users=8).collect()
-    a = sorted((r.user, r.rank, r.neighbour, round(r.similarity, 12)) for r in exact)
-    b = sorted((r.user, r.rank, r.neighbour, round(r.similarity, 12)) for r in split)
-    assert a == b and len(a) > 100
-
-
 def test_cf_never_recommends_seen_events(spark):
     rs = _rsvps_with_hot_event(spark, 9)
     weights = collaborative.interaction_weights(rs)
     locs = spark.createDataFrame([], "user_id string, city string, country string")
     evl = spark.createDataFrame([], "event_id string, city string, country string")
-    recs = collaborative.cf_recommendations(weights, locs, evl, 5, hot_event_users=8)
+    recs = collaborative.cf_recommendations(weights, locs, evl, 5)
     seen = weights.where("weight != 0").select("user", F.col("event").alias("event_id"))
     assert recs.join(seen, ["user", "event_id"], "left_semi").count() == 0
     assert recs.count() > 0
