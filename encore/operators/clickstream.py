@@ -173,7 +173,8 @@ def recency_popularity(clicks: DataFrame, articles: DataFrame, k: int = 100) ->
     days = F.floor((F.col("_latest") - F.col("click_timestamp")) / F.lit(DAY_MS))
     weighted = clicks.crossJoin(F.broadcast(latest)).select("click_article_id", (F.lit(1.0) / (days + 1)).alias("w"))
     scores = weighted.groupBy(F.col("click_article_id").alias("article_id")).agg(F.sum("w").alias("score"))
-    best = top_k(scores, k, [F.col("score").desc(), F.col("article_id")])
+    # Sums taken in another order differ in their last digits, which must not part equal articles.
+    best = top_k(scores, k, [F.round("score", 9).desc(), F.col("article_id")])
     best = best.join(articles.select("article_id", "category_id"), "article_id", "left")
     top = best.agg(F.max("score").alias("_top"))
     return (best.crossJoin(F.broadcast(top))

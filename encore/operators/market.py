@@ -31,7 +31,7 @@ def city_genre_popularity(listings: DataFrame) -> DataFrame:
 def top_genre_by_city(listings: DataFrame) -> DataFrame:
     """Genre of largest mean popularity per city, ties to the first genre in code-point order."""
     grid = city_genre_popularity(listings)
-    return group_argmax(grid, ["city"], [F.col("popularity").desc(), F.col("genre")]).select(
+    return group_argmax(grid, ["city"], [F.round("popularity", 9).desc(), F.col("genre")]).select(
         "city", "genre", "popularity")
 
 
@@ -43,7 +43,7 @@ def distinctive_genres(listings: DataFrame, k: int = 3) -> DataFrame:
                   .where(F.col("_c") > 1)
                   .withColumn("lift", F.col("popularity")
                               - (F.col("_s") - F.col("popularity")) / (F.col("_c") - F.lit(1)).cast("double")))
-    best = group_top_k(lifted, ["city"], k, [F.col("lift").desc(), F.col("genre")])
+    best = group_top_k(lifted, ["city"], k, [F.round("lift", 9).desc(), F.col("genre")])
     return best.select("city", "rank", "genre", "lift")
 
 

@@ -61,7 +61,8 @@ def category_performance(sales: DataFrame) -> DataFrame:
 
 def top_selling_events(sales: DataFrame, k: int = 5) -> DataFrame:
     """Best sellers by tickets (exact copies once), ties by event_id."""
-    rows = sales.distinct().where(F.col("tickets_sold").isNotNull())
+    rows = (sales.where(F.col("tickets_sold").isNotNull())
+            .select("event_id", "event_date", "event_category", "tickets_sold", "ticket_price").distinct())
     best = top_k(rows, k, [F.col("tickets_sold").desc(), F.col("event_id")])
     return best.select("rank", "event_id", F.date_format("event_date", "yyyy-MM-dd").alias("event_date"),
                        "event_category", "tickets_sold", "ticket_price", revenue().alias("revenue"))
@@ -162,11 +163,13 @@ def rolling_sentiment(sales: DataFrame, window: int = 5) -> DataFrame:
 
 def extreme_feedback(sales: DataFrame, k: int = 3) -> DataFrame:
     """The k most positive and k most negative scored rows (exact copies once)."""
-    rows = sales.distinct().where(F.col("sentiment_score").isNotNull())
+    keys = ["event_id", "sentiment_score"]
+    rows = sales.where(F.col("sentiment_score").isNotNull()).select(*keys).distinct()
     pos = top_k(rows, k, [F.col("sentiment_score").desc(), F.col("event_id")]).withColumn("side", F.lit("positive"))
     neg = top_k(rows, k, [F.col("sentiment_score").asc(), F.col("event_id")]).withColumn("side", F.lit("negative"))
-    cols = ["side", "rank", "event_id", "x_text", "sentiment_score"]
-    return pos.select(*cols).unionByName(neg.select(*cols))
+    # The texts of 2k rows are looked up last, so that no other text is shuffled.
+    found = sales.join(F.broadcast(pos.unionByName(neg)), keys)
+    return found.select("side", "rank", "event_id", "x_text", "sentiment_score").distinct()
 
 
 # ---------------------------------------------------------------- anomalies

@@ -193,7 +193,7 @@ RECENCY_POPULARITY_SQL = """
 WITH l AS (SELECT max(click_timestamp) AS latest FROM click_log),
 s AS (SELECT click_article_id AS article_id, sum(1.0 / (floor((latest - click_timestamp) / 86400000) + 1)) AS score
       FROM click_log, l GROUP BY 1),
-b AS (SELECT *, row_number() OVER (ORDER BY score DESC, article_id) AS rank FROM s)
+b AS (SELECT *, row_number() OVER (ORDER BY round(score, 9) DESC, article_id) AS rank FROM s)
 SELECT CAST(b.rank AS INTEGER) AS rank, b.article_id, a.category_id, b.score,
        b.score / max(b.score) OVER () AS confidence
 FROM b LEFT JOIN article_meta a ON a.article_id = b.article_id WHERE b.rank <= 100"""

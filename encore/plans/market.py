@@ -152,7 +152,7 @@ CITY_GENRE_POPULARITY_SQL = "WITH " + _GRID_SQL + "\nSELECT city, genre, popular
 
 TOP_GENRE_BY_CITY_SQL = "WITH " + _GRID_SQL + """
 SELECT city, genre, popularity FROM (
-  SELECT *, row_number() OVER (PARTITION BY city ORDER BY popularity DESC, genre) AS r FROM grid)
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY round(popularity, 9) DESC, genre) AS r FROM grid)
 WHERE r = 1"""
 
 _DISTINCTIVE_SQL = _GRID_SQL + """,
@@ -164,7 +164,7 @@ lifted AS (
   FROM grid),
 distinctive AS (
   SELECT city, CAST(rank AS INTEGER) AS rank, genre, lift FROM (
-    SELECT *, row_number() OVER (PARTITION BY city ORDER BY lift DESC, genre) AS rank
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY round(lift, 9) DESC, genre) AS rank
     FROM lifted WHERE c > 1)
   WHERE rank <= 3)"""
 
@@ -288,7 +288,7 @@ trending AS (
             + len(list_distinct(regexp_extract_all(lower(s.genre), '[^\s\p{Z}]+', 0))) < 5)),
 top_city AS (
   SELECT city, genre FROM (
-    SELECT *, row_number() OVER (PARTITION BY city ORDER BY popularity DESC, genre) AS r FROM grid)
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY round(popularity, 9) DESC, genre) AS r FROM grid)
   WHERE r = 1),
 unmet_ideas AS (
   SELECT u.genre, 'Premium ' || u.genre || ' Experience' AS name,

@@ -73,6 +73,25 @@ def test_radius_join_equals_brute_force(spark):
     assert got[("same", "here")] == 0.0
 
 
+def test_crowded_cells_are_split_on_both_sides(spark):
+    rng = random.Random(8)
+    users = spark.createDataFrame([(f"u{i}", 48 + rng.random() / 9, 2 + rng.random() / 9) for i in range(60)], "user_id string, lat double, lon double")
+    events = spark.createDataFrame([(f"e{i}", 48 + rng.random() / 9, 2 + rng.random() / 9) for i in range(50)], "event_id string, lat double, lon double")
+    whole, split = (sorted(map(tuple, geo_recs.nearby_events(users, events, 5.0, per_task=size).collect())) for size in (1000, 7))
+    assert whole == split and 100 < len(whole) < 3000
+
+
+def test_equal_articles_are_ranked_by_id(spark):
+    from encore.operators import clickstream
+    from encore.tables import SCHEMAS
+    day = 86_400_000
+    # Made-up clicks: every article is read once on each of the same days, in another order.
+    rows = [(1, 1, 0, 1, article, at * day, 4, 1, 1, 1, 0) for article in range(60) for at in random.Random(article).sample(range(30), 30)]
+    clicks = spark.createDataFrame(rows, SCHEMAS["click_log"]).repartition(9)
+    articles = spark.createDataFrame([], SCHEMAS["article_meta"])
+    assert [r.article_id for r in clickstream.recency_popularity(clicks, articles, 60).orderBy("rank").collect()] == list(range(60))
+
+
 def _rsvps_with_hot_event(spark, seed=5):
     rng = random.Random(seed)
     rows, seq = [], 0
