@@ -18,12 +18,12 @@ REMEMBERED = 500_000
 class Remembered(dict):
     """Values of a function of strings, each computed once; forgets all when it grows too large."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], most: int = REMEMBERED):
         super().__init__()
-        self.compute = compute
+        self.compute, self.most = compute, most
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) > self.most:
             self.clear()
         value = self[key] = self.compute(key)
         return value

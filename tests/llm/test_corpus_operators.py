@@ -73,6 +73,28 @@ def test_byte_bpe_round_trip():
         assert bpe.decode(ids) == (text or "").encode()
 
 
+def test_byte_bpe_of_very_long_runs():
+    bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    for run in (" " * 3000, " \n\t" * 1000, "\u3000 " * 800):
+        for text in (run, run + "word", "word" + run + "5 more", run + "\x1c"):
+            assert np.frombuffer(bpe.encode(text), "<u4").tolist() == bpe.encoding.encode_ordinary(text)
+    for text in (" " * 1_000_000 + "end", "x" * 1_000_000, "\n" * 1_000_000):
+        assert bpe.decode(bpe.encode(text)) == text.encode()
+
+
+def test_byte_bpe_digests(spark, odd_docs):
+    import hashlib
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    bpe = byte_bpe.ByteBpe(ranks)
+    got = odd_docs.select("doc_id", byte_bpe.round_trip(odd_docs["text"], ranks).alias("found")).select("doc_id", "found.*").collect()
+    want = []
+    for doc_id, text in ODD:
+        ids = bpe.encode(text or "")
+        want.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()))
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert odd_docs.limit(0).select(byte_bpe.round_trip(odd_docs["text"], ranks)).count() == 0
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies.</div><article><h1>Title &amp; more</h1><p>First, with
