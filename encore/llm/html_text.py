@@ -2,9 +2,10 @@
 
 A page is parsed into a tree without its menus, forms and other furniture. Every paragraph gives
 points for its length and commas to the elements around it; an element's points are discounted
-by the share of its text that is links. Elements whose class or id names furniture go too, unless
-they hold most of the page's paragraphs; those only start with fewer points. The best container is kept with those of its siblings
-that score well too.
+by the share of its text that is links. Forms and elements whose class or id names furniture go
+too, unless they hold most of the page's paragraphs; those only start with fewer points. Reader
+comments always go, however many there are. The best container is kept with its siblings, except
+for marked ones and lists of links.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from encore.llm.common import read_table
 
 #: Elements that never hold article text.
-FURNITURE = frozenset("""head title nav header footer aside menu form button select textarea dialog script style
+FURNITURE = frozenset("""head title nav header footer aside menu button select textarea dialog script style
 noscript template iframe object svg canvas audio video""".split())
 #: Words of a class or id that mark an element as furniture.
 MARKS = frozenset("""ad ads adbox advert adverts advertisement advertising banner sponsor sponsored promo promotion
 nav navigation navbar menu breadcrumb breadcrumbs header masthead footer sidebar widget related share sharing
-social comment comments disqus respond reply replies cookie cookies consent gdpr notice alert popup modal overlay
+social cookie cookies consent gdpr notice alert popup modal overlay
 subscribe subscription newsletter login signup search pagination pager""".split())
+#: Words of a class or id that mark reader comments.
+COMMENTS = frozenset("comment comments disqus respond reply replies".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; every other element starts a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
@@ -76,8 +79,9 @@ class PageTree(HTMLParser):
             elif tag == "br":
                 self.open.children.append(" ")
         else:
-            element = Element(tag, self.open, tag not in ARTICLE and self._marked(attrs))
-            if tag in FURNITURE or any(name == "hidden" for name, _ in attrs):
+            words = self._words(attrs) if tag not in ARTICLE else set()
+            element = Element(tag, self.open, tag == "form" or not MARKS.isdisjoint(words))
+            if tag in FURNITURE or not COMMENTS.isdisjoint(words) or any(name == "hidden" for name, _ in attrs):
                 if tag not in INLINE:
                     self.open.children.append(Element("hr", self.open))
             else:
@@ -87,9 +91,10 @@ class PageTree(HTMLParser):
             self.open = element
 
     @staticmethod
-    def _marked(attrs: list) -> bool:
-        return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(word.lower() for word in WORDS.findall(value))
-                   for name, value in attrs)
+    def _words(attrs: list) -> set[str]:
+        """Words of class, id and role, without those that a "no" denies."""
+        words = [word.lower() for name, value in attrs if name in ("class", "id", "role") and value for word in ["", *WORDS.findall(value)]]
+        return {word for before, word in zip(["", *words], words) if before != "no"}
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -186,10 +191,8 @@ def best_parts(root: Element) -> list[Element]:
     best = article
     if best.parent is None:
         return [best]
-    least = max(10.0, 0.2 * score(best))
     return [child for child in best.parent.children if child is best or isinstance(child, Element)
-            and child.text_length and (score(child) >= least or child.tag == "p" and child.text_length > PARAGRAPH
-                                       and child.link_length < 0.25 * child.text_length)]
+            and not child.marked and child.link_length < 0.25 * child.text_length]
 
 
 def main_text(html: str) -> str:

@@ -115,6 +115,25 @@ def test_page_text_after_unclosed_and_inside_marked_elements():
     assert main_text(f'<body><div class="content no-sidebar">{article}<div class="share">Share</div></div></body>') == expected
 
 
+@pytest.mark.parametrize("comments", [1, 40, 100])
+def test_page_text_without_comments(comments):
+    article = "".join(f"<p>Paragraph {i} of the article, with some more words.</p>" for i in range(3))
+    expected = "\n\n".join(f"Paragraph {i} of the article, with some more words." for i in range(3))
+    replies = "<p>I agree with all of this, thanks, and have more to say about it, too.</p>" * comments
+    for tag in ("div", "article"):
+        assert main_text(f'<body><{tag}>{article}</{tag}><div id="comments">{replies}</div></body>') == expected
+        assert main_text(f'<body><{tag}>{article}<section class="post-comments">{replies}</section></{tag}></body>') == expected
+
+
+def test_page_text_in_a_form_and_in_short_sections():
+    article = "<p>First paragraph of the article, with some more words.</p>" * 4
+    expected = "\n\n".join(["First paragraph of the article, with some more words."] * 4)
+    assert main_text(f'<body><form id="page"><div>{article}</div><button>Send</button></form></body>') == expected
+    assert main_text(f'<body><div>{article}</div><form>Your name <input></form></body>') == expected
+    assert main_text(f'<body><div><div>{article}</div><div><p>The end.</p></div></div></body>') == expected + "\n\nThe end."
+    assert main_text(f'<body class="x"><div class="post no-comments">{article}</div></body>') == expected
+
+
 def test_page_columns_stay(spark):
     got = extract(spark.createDataFrame([(1, None, "old")], "page_id long, html string, text string")).collect()
     assert [r.asDict() for r in got] == [{"page_id": 1, "text": ""}]
