@@ -154,8 +154,8 @@ def test_exact_copies_agree_with_sql(spark, sf0001):
 
 def test_digest_index_appends_once(spark, odd_docs):
     index = f"test_index_{uuid.uuid4().hex[:8]}"
-    for _ in range(2):  # a batch that runs again keeps and adds the same
-        first = digest_index.deduplicate(odd_docs, index, "first").collect()
+    for parts in (1, 7, 3):  # a batch that runs again keeps and adds the same
+        first = digest_index.deduplicate(odd_docs.repartition(parts), index, "first").collect()
         assert sum(r.kept for r in first) == 6
     later = spark.createDataFrame([(9, "Same text."), (10, "New.")], "doc_id long, text string")
     assert {r.doc_id: (r.keep_id, r.kept) for r in digest_index.deduplicate(later, index, "later").collect()} == {
