@@ -21,6 +21,8 @@ from encore.llm.common import staged
 CENTRES = 8
 #: Buckets with more members are crowded.
 CROWDED = 16
+#: Rounds end when less than one in so many members finds a link; what they left is joined by rare values.
+FEW_LINKS = 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,9 +53,13 @@ def _settled(edges: DataFrame) -> bool:
 
 
 def colliding(buckets: DataFrame) -> DataFrame:
-    """Rows of ``buckets`` (distinct key and node, long) whose key more than one node has."""
-    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return staged(buckets.join(sizes, "key"), "members")
+    """Rows of ``buckets`` (distinct key and node, long) whose key more than one node has.
+
+    The rows are dealt by key first, so that counting and joining share one shuffle.
+    """
+    dealt = buckets.repartition("key")
+    sizes = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return staged(dealt.join(sizes.hint("merge"), "key"), "members")
 
 
 def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame], values: Callable[[DataFrame], DataFrame],
@@ -80,9 +86,11 @@ def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]
         attempt += 1
         found = staged(similar(_with_centres(placed, [
             F.xxhash64(F.lit(attempt), F.lit(i), "key", "node") for i in range(CENTRES)])), "similar")
-        if found.isEmpty():
-            break
         links = links.union(found)
+        if found.count() * FEW_LINKS < placed.count():
+            groups = connected_components(links)
+            placed = _mixed(_placed(crowded, groups), "key")
+            break
     apart = staged(placed.select("node", "component").distinct(), "apart")
     found = staged(similar(_sharing_rare_values(apart, values(apart.select("node")), similarity)), "similar")
     return groups if found.isEmpty() else connected_components(links.union(found))

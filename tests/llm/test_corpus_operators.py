@@ -222,10 +222,10 @@ def test_short_near_duplicates(spark):
 
 def test_line_dedup(spark):
     line, other = " ".join(_words(3, 20)), " ".join(_words(4, 20))
-    rows = [(1, f"{line}\nshort\n{other}"), (2, f"{line}!\nshort"), (3, other), (4, None), (5, "")]
+    rows = [(1, f"{line}\nshort\n\n{other}"), (2, f"{line}!\nshort 2\n\nshort"), (3, other), (4, None), (5, "")]
     got = {r.doc_id: (r.text, r.n_removed, r.doc) for r in deduplicate_lines(
         spark.createDataFrame([(*row, "kept") for row in rows], "doc_id long, text string, doc string")).collect()}
-    assert got == {1: (rows[0][1], 0, "kept"), 2: ("short", 1, "kept"), 3: ("", 1, "kept"), 4: (None, 0, "kept"), 5: ("", 0, "kept")}
+    assert got == {1: (rows[0][1], 0, "kept"), 2: ("short 2\n", 2, "kept"), 3: ("", 1, "kept"), 4: (None, 0, "kept"), 5: ("", 0, "kept")}
 
 
 def test_line_dedup_without_spaces_and_in_upper_case(spark):
