@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.common import staged
@@ -53,13 +53,14 @@ def _settled(edges: DataFrame) -> bool:
 
 
 def colliding(buckets: DataFrame) -> DataFrame:
-    """Rows of ``buckets`` (distinct key and node, long) whose key more than one node has.
+    """Rows of ``buckets`` (key and node, long) whose key more than one node has, each once, with the bucket's size.
 
-    The rows are dealt by key first, so that counting and joining share one shuffle.
+    Dealing the rows by key once serves every step, so keys that cost much are not computed again.
     """
-    dealt = buckets.repartition("key")
-    sizes = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return staged(dealt.join(sizes.hint("merge"), "key"), "members")
+    bucket = Window.partitionBy("key")
+    shared = (buckets.select("key", "node", F.min("node").over(bucket).alias("least"), F.max("node").over(bucket).alias("most"))
+              .where("least < most").select("key", "node").distinct())
+    return staged(shared.withColumn("size", F.count(F.lit(1)).over(bucket)), "members")
 
 
 def similar_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame], values: Callable[[DataFrame], DataFrame],

@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = staged(rows.where(F.size("keys") > 0).groupBy("node").agg(
         first.alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys")), "texts")
 
-    members = colliding(texts.select(F.explode("keys").alias("key"), "node").distinct())
+    members = colliding(texts.select(F.explode("keys").alias("key"), "node"))
     nodes = members.select("node").distinct()
     wanted = among(texts.select("node", F.col("first.doc_id").alias("doc_id")), nodes, "node")
     found = among(source.select("node", "doc_id", "text"), nodes, "node")
