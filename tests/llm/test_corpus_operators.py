@@ -12,6 +12,7 @@ import pytest
 from encore.llm import byte_bpe, digest_index, language_model, lattice_dedup, license_scan, packing
 from encore.llm.common import tokenizer_file
 from encore.llm.html_text import extract, main_text
+from encore.llm import line_dedup
 from encore.llm.line_dedup import deduplicate_lines
 from encore.llm.linking import colliding, connected_components, similar_groups
 from encore.llm.order_minhash import aligned_share, near_duplicates, shingles
@@ -291,3 +292,15 @@ def test_empty_tables(spark):
                digest_index.deduplicate(none, f"test_index_{uuid.uuid4().hex[:8]}", "none"),
                lattice_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_line_signatures_do_not_depend_on_parts():
+    line = "".join(chr(97 + i * i % 23) + str(i) for i in range(20_000))
+    values = (line_dedup.shingles(line) >> np.uint64(32)).astype(np.uint32)
+    least = np.array([(values * factor).min() for factor in line_dedup._FACTORS]).reshape(line_dedup.BANDS, -1)
+    keys = np.arange(1, line_dedup.BANDS + 1, dtype=np.uint64) * line_dedup._MIX
+    for column in least.T:
+        keys = (keys ^ column) * line_dedup._MIX
+        keys ^= keys >> np.uint64(29)
+    assert len(line) > 2 * line_dedup.PART
+    assert (line_dedup.band_keys(["short", line, "other"])[1] == keys.view(np.int64)).all()
