@@ -9,10 +9,9 @@ import uuid
 import numpy as np
 import pytest
 
-from encore.llm import byte_bpe, digest_index, language_model, lattice_dedup, license_scan, packing
+from encore.llm import byte_bpe, digest_index, language_model, lattice_dedup, license_scan, line_dedup, packing
 from encore.llm.common import tokenizer_file
 from encore.llm.html_text import extract, main_text
-from encore.llm import line_dedup
 from encore.llm.line_dedup import deduplicate_lines
 from encore.llm.linking import colliding, connected_components, similar_groups
 from encore.llm.order_minhash import aligned_share, near_duplicates, shingles
