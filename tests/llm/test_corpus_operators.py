@@ -303,3 +303,31 @@ def test_line_signatures_do_not_depend_on_parts():
         keys ^= keys >> np.uint64(29)
     assert len(line) > 2 * line_dedup.PART
     assert (line_dedup.band_keys(["short", line, "other"])[1] == keys.view(np.int64)).all()
+
+
+def test_unrelated_lines_rarely_share_keys():
+    # Made-up lines of a few syllables: they have many five-character pieces in common, but say different things.
+    rng = np.random.default_rng(5)
+    syllables = ["tion", "the", "ing", "er", "and", "re", "on", "at", "en", "or", "is", "st"]
+    lines = ["".join(syllables[i] + " " * (j % 3 == 2) for j, i in enumerate(rng.integers(0, 12, 300))) for _ in range(400)]
+    keys = line_dedup.band_keys(lines, line_dedup.SIGNED)
+    shared = sum(len(column) - len(np.unique(column)) for column in keys.T)
+    assert shared < len(lines) / 4
+    edited = [line[:100] + "x" + line[101:] for line in lines]
+    assert (line_dedup.band_keys(edited, line_dedup.SIGNED) == keys).any(axis=1).all()
+
+
+def test_outlines_leave_out_no_similar_line(spark):
+    rng = np.random.default_rng(6)
+    base = "".join(rng.choice(list("abcdefgh "), 400))
+    lines = [(i, base, base[:at] + "#" * i + base[at + i:]) for i, at in enumerate(rng.integers(0, 300, 90))]
+    rows = (spark.createDataFrame(lines, "i int, a string, b string")
+            .select("i", "a", "b", line_dedup.outlines("a").alias("one"), line_dedup.outlines("b").alias("other"))
+            .withColumn("near", line_dedup.may_resemble("one", "other", 0.8)).collect())
+    assert all(row.near for row in rows if line_dedup.jaccard(row.a, row.b) >= 0.8)
+    assert not any(row.near for row in rows if line_dedup.jaccard(row.a, row.b) < 0.6)
+
+
+def test_rules_of_different_length_are_one_line(spark):
+    docs = spark.createDataFrame([(1, "-----"), (2, "-" * 40), (3, "=-=-=-"), (4, "=-" * 30)], "doc_id long, text string")
+    assert [row.n_removed for row in deduplicate_lines(docs).orderBy("doc_id").collect()] == [0, 1, 0, 1]
