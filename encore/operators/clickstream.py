@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.joins import join_crowded, without
 from encore.functions.quantiles import exact_percentiles
 from encore.functions.ranking import global_rank, group_top_k, top_k
 from encore.functions.sampling import hash_uniform, smallest_keys
+from encore.session import cut_lineage
 
 DAY_MS = 86_400_000
 # English weekday names, Monday first (weekday 0).
@@ -82,10 +84,12 @@ def _known(clicks: DataFrame, articles: DataFrame) -> DataFrame:
 def _reads(clicks: DataFrame, articles: DataFrame) -> DataFrame:
     """Clicks c per (user, known article) with the article's category.
 
-    Counted before the join, so a heavy reader's or hot article's repeats never reach it.
+    Counted before the join, so a heavy reader's repeats never reach it. The readers of a hot article,
+    who may be most of all readers, do not meet in one task.
     """
-    pairs = clicks.groupBy("user_id", "click_article_id").agg(F.count(F.lit(1)).alias("c"))
-    return _known(pairs, articles)
+    pairs = cut_lineage(clicks.groupBy("user_id", "click_article_id").agg(F.count(F.lit(1)).alias("c")))
+    catalog = articles.select(F.col("article_id").alias("click_article_id"), "category_id")
+    return join_crowded(pairs, catalog, ["click_article_id"])
 
 
 def user_category_shares(clicks: DataFrame, articles: DataFrame) -> DataFrame:
@@ -132,10 +136,10 @@ def category_recommendations(clicks: DataFrame, articles: DataFrame, n: int = 5,
     Only the first (n + clicked-in-category) articles of a category can be the answer, so each
     (user, category) pair is joined to that prefix of the category's catalog, never to all of it.
     """
-    read = _reads(clicks, articles)
+    read = cut_lineage(_reads(clicks, articles))
     per_cat = read.groupBy("user_id", "category_id").agg(
         F.sum("c").alias("c"), F.count_distinct("click_article_id").alias("m"))
-    fav = group_top_k(per_cat, ["user_id"], top_categories, [F.col("c").desc(), F.col("category_id")], "_r")
+    fav = cut_lineage(group_top_k(per_cat, ["user_id"], top_categories, [F.col("c").desc(), F.col("category_id")], "_r"))
     # Position of each article in its category's catalog order. Numbered by one distributed sort
     # over (category, seq) and shifted by each category's first number, so a category holding
     # a large share of the catalog is not sorted inside one task.
@@ -144,12 +148,13 @@ def category_recommendations(clicks: DataFrame, articles: DataFrame, n: int = 5,
     starts = numbered.groupBy("category_id").agg(F.min("_g").alias("_first"))
     catalog = numbered.join(starts, "category_id").withColumn("_pos", F.col("_g") - F.col("_first") + 1)
     # Each (user, category) asks for exactly the positions it may need, so the join is on
-    # (category, position) and never pairs a user with a whole large category.
+    # (category, position) and never pairs a user with a whole large category. All who like a
+    # category ask for its first positions.
     wanted = fav.select("user_id", "category_id",
                         F.explode(F.sequence(F.lit(1), F.col("m") + F.lit(n))).alias("_pos"))
-    cand = wanted.join(catalog.select("category_id", "article_id", "seq", "_pos"), ["category_id", "_pos"])
-    unread = cand.join(read.select("user_id", F.col("click_article_id").alias("article_id")),
-                       ["user_id", "article_id"], "left_anti")
+    cand = join_crowded(wanted, catalog.select("category_id", "article_id", "seq", "_pos"), ["category_id", "_pos"])
+    total = read.count() + (fav.agg(F.sum(F.col("m") + n)).first()[0] or 0)
+    unread = without(cand, read.withColumnRenamed("click_article_id", "article_id"), ["user_id", "article_id"], total)
     best = group_top_k(unread, ["user_id"], n, [F.col("seq"), F.col("article_id")])
     return best.select("user_id", "rank", "article_id")
 
