@@ -161,7 +161,7 @@ def category_recommendations(clicks: DataFrame, articles: DataFrame, n: int = 5,
 
 def click_recommendations(clicks: DataFrame, articles: DataFrame, n: int = 5) -> DataFrame:
     """Category picks when a user gets a full n; otherwise the popular list replaces them."""
-    cat = category_recommendations(clicks, articles, n)
+    cat = cut_lineage(category_recommendations(clicks, articles, n))
     full = cat.groupBy("user_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") == n).select("user_id")
     chosen = cat.join(full, "user_id", "left_semi").withColumn("source", F.lit("category"))
     users = clicks.select("user_id").distinct()
