@@ -16,6 +16,7 @@ from encore.functions.quantiles import group_medians
 from encore.functions.ranking import next_in_group
 from encore.operators import anomaly_model, neighbours, new_events, reading
 from encore.plans import recommend
+from encore.session import cut_lineage
 from encore.sources.sinks import committed_attempt
 from encore.tables import SCHEMAS, read_table
 
@@ -53,6 +54,21 @@ def test_neighbours_of_skewed_vectors_equal_all_pairs(spark, monkeypatch, left_o
         assert got == {key: pytest.approx(value) for key, value in want.items() if seekers is None or key[0] in seekers}
 
 
+def test_pairs_of_items_are_not_kept_between_steps(spark, monkeypatch):
+    kept = []
+
+    def counted(df):
+        kept.append(cut_lineage(df))
+        return kept[-1]
+
+    monkeypatch.setattr(neighbours, "cut_lineage", counted)
+    rows = [(item, (item * factor) % 40, 1 + (item * factor) % 3) for item in range(400) for factor in (1, 3, 7, 11)]
+    weights = spark.createDataFrame(rows, "item int, feature int, weight int").groupBy("item", "feature").agg(F.sum("weight").alias("weight"))
+    # Items 0, 20, 40 and so on have nine others with a common feature, all others more than ten.
+    assert neighbours.cosine_neighbours(weights, 10).count() == 3980
+    assert max(df.count() for df in kept) <= weights.count()
+
+
 def _clicks(spark, rows):
     """Made-up clicks of (user, session, article, milliseconds)."""
     return spark.createDataFrame([(user, session, 0, 1, article, at, 4, 1, None, None, 0) for user, session, article, at in rows], SCHEMAS["click_log"])
