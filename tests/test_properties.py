@@ -124,6 +124,11 @@ def test_catalog_blocks_do_not_change_the_recommendations(spark, sf0001):
     assert whole == split and whole
 
 
+def test_larger_catalogs_are_not_copied_more_often():
+    from encore.operators import content
+    assert [content.block_count(rows) for rows in (0, 4096, 4097, 500_000, 4_000_000)] == [1, 1, 2, 8, 8]
+
+
 def test_report_for_readers_with_and_without_clicks(spark):
     from encore.operators import clickstream
     from encore.tables import SCHEMAS
