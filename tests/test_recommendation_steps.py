@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from encore.operators import collaborative
+from encore.operators import collaborative, hybrid
 
 NEIGHBOURS = "user string, rank int, neighbour string, similarity double"
 
@@ -39,3 +39,21 @@ def test_users_in_several_batches_keep_one_list(spark):
         spark.conf.set(size, before)
     # 60 neighbours like seven events in turn, so the first four have nine likes each.
     assert sorted(map(tuple, rows)) == [(f"u{user}", f"e0{event}", 4.5) for user in range(3) for event in range(4)]
+
+
+def test_texts_are_matched_only_for_short_lists(spark, monkeypatch):
+    rsvps = spark.createDataFrame([("u1", "a", 1, 1), ("u2", "a", 1, 2), ("u2", "b", 1, 3), ("u3", "c", 1, 4)],
+                                  "user string, event string, interested int, seq bigint")
+    places = spark.createDataFrame([], "user_id string, city string, country string")
+    texts = spark.createDataFrame([("a", "t", 0, 1.0), ("b", "t", 0, 1.0), ("c", "t", 0, 1.0)], "event_id string, term string, idx int, weight double")
+    given = hybrid.RecommenderInputs(rsvps, places, places.withColumnRenamed("user_id", "event_id"), texts)
+    asked, original = [], hybrid.content.content_recommendations
+
+    def recorded(*args, users=None, **more):
+        asked.append(None if users is None else {row.user for row in users.collect()})
+        return original(*args, users=users, **more)
+
+    monkeypatch.setattr(hybrid.content, "content_recommendations", recorded)
+    lists = {(row.user, row.event_id, row.source) for row in hybrid.hybrid_recommendations(given, 1).collect()}
+    assert asked == [{"u2", "u3"}]
+    assert lists == {("u1", "b", "cf"), ("u2", "c", "content"), ("u3", "a", "content")}
