@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.functions.quantiles import group_medians
 from encore.functions.ranking import group_top_k, next_in_group, top_k
 from encore.operators.neighbours import cosine_neighbours
+from encore.session import cut_lineage
 
 DAY_MS = 86_400_000
 
@@ -37,7 +38,7 @@ def article_engagement(clicks: DataFrame) -> DataFrame:
     once = clicks.distinct().select("user_id", "session_id", "click_article_id", "click_timestamp")
     timed = next_in_group(once, ["user_id", "session_id"], ["click_timestamp", "click_article_id"], "click_timestamp", "next_click")
     seconds = (F.col("next_click") - F.col("click_timestamp")) / 1000
-    read = timed.select("user_id", "session_id", "click_article_id", seconds.alias("seconds"))
+    read = cut_lineage(timed.select("user_id", "session_id", "click_article_id", seconds.alias("seconds")))
     # Per session first, so that the sessions of a popular article are counted by many tasks.
     by_session = read.groupBy("click_article_id", "user_id", "session_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.count("seconds").alias("timed"), F.sum("seconds").alias("seconds"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from encore.functions import joins
+from encore.functions import joins, ranking
 from encore.operators import clickstream
 
 
@@ -46,3 +46,13 @@ def test_more_rows_get_more_tasks(shuffled, monkeypatch):
     left = joins.without(shuffled.range(3000), shuffled.range(0, 3000, 3), ["id"], 4000)
     assert left.count() == 2000
     assert _largest(left) < 120
+
+
+def test_following_rows_are_found_by_more_tasks(shuffled, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_ROWS", 100, raising=False)
+    monkeypatch.setattr(ranking, "PIECE_BITS", 3, raising=False)
+    rows = shuffled.range(3000).select((F.col("id") % 2).alias("session"), F.col("id").alias("at"))
+    timed = ranking.next_in_group(rows, ["session"], ["at"], "at", "next")
+    assert _largest(timed) < 300
+    assert timed.where("next = at + 2").count() == 2998
+    assert sorted(row["at"] for row in timed.where("next is null").collect()) == [2998, 2999]
